@@ -7,10 +7,16 @@ Each function takes a session and the folder holding ``charger_messages``,
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from evdemand.operators import staging
+from evdemand.operators import forecast, incremental, profiles, quality, reports, staging, utilization
+from evdemand.plans import modeling
 from evdemand.plans.inputs import Tables
+from evdemand.plans.modeling import ModelRun
+from evdemand.sources import prices
 
 
 def stage_charger_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,3 +102,272 @@ def anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def ml_training_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model training table with lags, trailing statistics and context."""
     return Tables(spark, data_dir).training_dataset
+
+
+# ------------------------------------------------------------ prices and calendar
+
+def grid_tariff_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time-of-use price and peak flag for every zone and 5-minute slot of July 2026."""
+    t = Tables(spark, data_dir)
+    return prices.tariff_prices(prices.zones_of_stations(t.stations))
+
+
+# ------------------------------------------------------------ reports
+
+def _snapshot(t: Tables) -> DataFrame:
+    return reports.station_snapshot(t.utilization_facts, t.dim_station)
+
+
+def station_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each known station's latest slot for the network health view."""
+    return _snapshot(Tables(spark, data_dir))
+
+
+def active_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unresolved anomaly flags, newest first."""
+    return reports.active_anomalies(Tables(spark, data_dir).anomaly_flags)
+
+
+def network_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Network headline figures as one row."""
+    t = Tables(spark, data_dir)
+    return reports.network_kpis(_snapshot(t), t.anomaly_flags)
+
+
+def utilization_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Red / yellow / green band of each station's latest utilization."""
+    return reports.utilization_bands(_snapshot(Tables(spark, data_dir)))
+
+
+def station_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Utilization history of every station beside its neighbours', in time order."""
+    t = Tables(spark, data_dir)
+    return reports.station_series(spark, t.utilization_facts, t.dim_station)
+
+
+def utilization_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean utilization per calendar day."""
+    return reports.utilization_trend(Tables(spark, data_dir).utilization_facts)
+
+
+def revenue_per_charger_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session revenue per charger per calendar day, per station."""
+    t = Tables(spark, data_dir)
+    return reports.revenue_per_charger_day(t.session_facts, t.dim_date_time())
+
+
+def peak_hour_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean utilization per station over hours 17 to 21."""
+    return reports.peak_hour_utilization(Tables(spark, data_dir).utilization_facts)
+
+
+def revenue_by_station_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue by tier and station with tier subtotals and a grand total."""
+    return reports.revenue_by_station_tier(Tables(spark, data_dir).session_facts)
+
+
+def utilization_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean utilization by station, weekday and hour."""
+    return reports.utilization_heatmap(Tables(spark, data_dir).utilization_facts)
+
+
+# ------------------------------------------------------------ profiles
+
+def late_event_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrival delay profile per station and event date."""
+    return profiles.late_event_profile(Tables(spark, data_dir).staged_events)
+
+
+def approx_daily_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch estimate of distinct sessions per station and day."""
+    return profiles.approx_daily_sessions(Tables(spark, data_dir).staged_events)
+
+
+def approx_utilization_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch quantiles (p50, p90, p99) of slot utilization per station."""
+    return profiles.approx_utilization_quantiles(Tables(spark, data_dir).utilization_facts)
+
+
+# ------------------------------------------------------------ data quality
+
+def quality_tables(t: Tables) -> dict[str, DataFrame]:
+    """The tables the data tests run over, by table name."""
+    return {
+        "stage_charger_events": t.staged_events,
+        "stage_weather": t.staged_weather,
+        "stage_grid_prices": t.staged_prices,
+        "dim_station": t.dim_station,
+        "dim_date_time": t.dim_date_time(),
+        "dim_geography": t.dim_geography,
+        "fact_charging_sessions": t.session_facts,
+        "fact_station_utilization": t.utilization_facts,
+        "anomaly_flags": t.anomaly_flags,
+        "station_pairs": t.pairs,
+    }
+
+
+def dq_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null counts of the 20 not-null tests."""
+    return quality.not_null_report(quality_tables(Tables(spark, data_dir)))
+
+
+def dq_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated key values of the 7 uniqueness tests."""
+    return quality.unique_report(quality_tables(Tables(spark, data_dir)))
+
+
+def dq_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event and anomaly types outside their accepted sets."""
+    t = Tables(spark, data_dir)
+    return quality.accepted_values_report(t.staged_events, t.anomaly_flags)
+
+
+def dq_station_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions whose station is missing from the station dimension."""
+    t = Tables(spark, data_dir)
+    return quality.check_relationship(t.session_facts, t.dim_station, "station_id").select(
+        "session_id", "station_id"
+    )
+
+
+def dq_value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-of-range energy, duration and utilization values."""
+    t = Tables(spark, data_dir)
+    return quality.value_range_violations(t.session_facts, t.utilization_facts)
+
+
+def dq_pair_symmetry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reverse pairs whose distances differ by more than 0.01 km."""
+    return quality.check_pair_symmetry(Tables(spark, data_dir).pairs)
+
+
+def raw_freshness_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw telemetry rows that arrived in the 6 hours before 2026-07-31 02:00."""
+    t = Tables(spark, data_dir)
+    return quality.check_freshness(t.charger_messages, dt.datetime(2026, 7, 31, 2, 0, 0), 6)
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All 34 data tests with a violation count and pass flag each."""
+    return quality.quality_report(quality_tables(Tables(spark, data_dir)))
+
+
+# ------------------------------------------------------------ incremental
+
+DEFAULT_CUTOFF = dt.datetime(2026, 7, 15)
+
+
+def _arrived_before(t: Tables, cutoff: dt.datetime) -> DataFrame:
+    return t.charger_messages.filter(F.col("create_time") < F.lit(cutoff).cast("timestamp_ntz"))
+
+
+def incremental_select(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged events that arrived after the newest row loaded before the cutoff."""
+    t = Tables(spark, data_dir)
+    target = staging.stage_events(_arrived_before(t, DEFAULT_CUTOFF))
+    return incremental.incremental_select(t.staged_events, target, "_kafka_timestamp")
+
+
+def lookback_select(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged events newer than the loaded utilization's latest slot minus 2 hours."""
+    t = Tables(spark, data_dir)
+    target = utilization.station_utilization(staging.stage_events(_arrived_before(t, DEFAULT_CUTOFF)), t.stations)
+    return incremental.lookback_select(
+        t.staged_events, target, "event_timestamp", "timestamp_15min", dt.timedelta(hours=2)
+    )
+
+
+def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged events before the cutoff upserted with those staged from six
+    hours before the cutoff on."""
+    t = Tables(spark, data_dir)
+    target = staging.stage_events(_arrived_before(t, DEFAULT_CUTOFF))
+    since = F.lit(DEFAULT_CUTOFF - dt.timedelta(hours=6)).cast("timestamp_ntz")
+    updates = staging.stage_events(t.charger_messages.filter(F.col("create_time") >= since))
+    return incremental.merge_upsert(target, updates, staging.EVENT_KEY)
+
+
+# ------------------------------------------------------------ model
+
+def prepare_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model-ready rows with coerced features and category indices."""
+    return ModelRun(Tables(spark, data_dir)).prepared
+
+
+def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train/test label of every model row by time (earliest 80% train)."""
+    return ModelRun(Tables(spark, data_dir)).split
+
+
+def recent_station_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's newest 96 training rows with their recency rank."""
+    rows = forecast.recent_rows(Tables(spark, data_dir).training_dataset)
+    return rows.select("station_id", "timestamp_15min", "recency_rank", *[
+        c for c in rows.columns if c not in ("station_id", "timestamp_15min", "recency_rank")
+    ])
+
+
+def _stand_in_scores(run: ModelRun) -> DataFrame:
+    """Test rows scored by the previous slot's utilization (0 when missing)."""
+    test = run.test_rows
+    return test.select(
+        "station_id",
+        F.col("label").alias("actual"),
+        F.coalesce(F.col("util_lag_15min"), F.lit(0.0)).alias("predicted"),
+    )
+
+
+def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MAE, RMSE and MAPE of the previous-slot forecast on the test split."""
+    return forecast.forecast_metrics(_stand_in_scores(ModelRun(Tables(spark, data_dir))))
+
+
+def forecast_accuracy_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-station MAE, RMSE and MAPE of the previous-slot forecast on the test split."""
+    m = forecast.forecast_metrics(_stand_in_scores(ModelRun(Tables(spark, data_dir))), by=["station_id"])
+    return m.select("station_id", "n_rows", "mae", "rmse", "mape", "mape_rows")
+
+
+def train_utilization_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-split predictions of the trained (and saved, then reloaded) model."""
+    run = ModelRun(Tables(spark, data_dir))
+    return run.scored_test.select(
+        "station_id",
+        "timestamp_15min",
+        F.col("actual").alias("actual_utilization_pct"),
+        F.col("predicted").alias("predicted_utilization_pct"),
+    )
+
+
+def predict_station_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bulk answers to logged prediction requests."""
+    t = Tables(spark, data_dir)
+    return modeling.predict_requests(ModelRun(t), t.api_requests)
+
+
+def price_whatif(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bulk answers to logged price what-if requests."""
+    t = Tables(spark, data_dir)
+    return modeling.price_whatif_requests(ModelRun(t), t.api_requests)
+
+
+def price_whatif_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every slot's prediction at its own price and at 51 grid prices."""
+    return modeling.price_whatif_series(ModelRun(Tables(spark, data_dir)))
+
+
+def batch_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions table rows with an 80% interval, version and time."""
+    return modeling.batch_predictions(
+        ModelRun(Tables(spark, data_dir)), "gbt-v1", dt.datetime(2026, 7, 31, 2, 0, 0)
+    )
+
+
+def spatial_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test errors of the model with and without the 8 neighbour features."""
+    t = Tables(spark, data_dir)
+    parts = []
+    for variant in ("all_features", "no_spatial"):
+        run = ModelRun(t, variant)
+        parts.append(forecast.forecast_metrics(run.scored_test).select(F.lit(variant).alias("model_variant"), "*"))
+    return parts[0].unionByName(parts[1])
