@@ -141,3 +141,13 @@ def is_json_object(v: Column) -> Column:
 def has_key(v: Column, path: str) -> Column:
     """True when the object has the key, even if its value is JSON null."""
     return F.try_variant_get(v, path, "variant").isNotNull()
+
+
+def ntz_lit(value) -> Column:
+    """A zone-less timestamp literal from a ``datetime`` (read as UTC wall clock).
+
+    Going through text keeps the Python process's local zone out of it.
+    """
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evdemand.functions.columns import day_of_week_sunday0, surrogate_key
+from evdemand.functions.columns import day_of_week_sunday0, ntz_lit, surrogate_key
 from evdemand.sources.stations import STATION_COLUMNS, typed_stations
 
 # Constant validity window of the station dimension (no history is kept).
@@ -51,7 +51,7 @@ def dim_date_time(
     slot_minutes: int = 15,
 ) -> DataFrame:
     """A 15-minute calendar of ``slots`` rows from ``start`` with date parts."""
-    base = F.lit(start).cast("timestamp_ntz")
+    base = ntz_lit(start)
     ts = base + F.make_dt_interval(F.lit(0), F.lit(0), F.col("id") * F.lit(slot_minutes))
     rng = spark.range(0, slots).select(ts.alias("date_time_15min"))
     hour = F.hour("date_time_15min")

@@ -15,6 +15,7 @@ import operator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evdemand.functions.columns import ntz_lit
 from evdemand.session import join_path, new_work_dir
 
 
@@ -34,7 +35,7 @@ def incremental_select(source: DataFrame, target: DataFrame, source_col: str, ta
     mark = high_water(target, target_col or source_col)
     if mark is None:
         return source
-    return source.filter(F.col(source_col) > F.lit(mark))
+    return source.filter(F.col(source_col) > ntz_lit(mark))
 
 
 def lookback_select(
@@ -49,7 +50,7 @@ def lookback_select(
     mark = high_water(target, target_col)
     if mark is None:
         return source
-    return source.filter(F.col(source_col) > F.lit(mark - lookback))
+    return source.filter(F.col(source_col) > ntz_lit(mark - lookback))
 
 
 def _key_match(left: DataFrame, right: DataFrame, keys: list[str]):
@@ -116,3 +117,52 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(conf)
     return fs.exists(p) and fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+
+
+def merge_by_key(
+    spark: SparkSession,
+    path: str,
+    updates: DataFrame,
+    keys: list[str],
+    partition_col: str,
+    keep: str = "replace",
+    order: list[str] | None = None,
+) -> None:
+    """Merge ``updates`` into the Parquet table at ``path`` by ``keys``.
+
+    ``keep`` decides between an existing row and an update with the same key:
+    ``replace`` takes the update, ``last`` the greater ``order`` tuple and
+    ``first`` the smaller. Only partitions (by ``partition_col``) that the
+    updates touch are rewritten, through a staging folder and dynamic
+    partition overwrite. Rerunning the same merge leaves the same table.
+    """
+    if not _table_exists(spark, path):
+        rows = updates if keep == "replace" else _pick(updates, keys, keep, order)
+        rows.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+        return
+    existing = spark.read.parquet(path)
+    cols = existing.columns
+    updates = updates.select(*cols)
+    touched = updates.select(partition_col).distinct()
+    in_touched = existing.join(touched, partition_col, "left_semi")
+    if keep == "replace":
+        merged = merge_upsert(in_touched, updates, keys, check=False)
+    else:
+        merged = _pick(in_touched.unionByName(updates), keys, keep, order)
+    staging = join_path(new_work_dir(spark, "merge"), "staged")
+    merged.select(*cols).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        spark.read.parquet(staging).select(*cols).write.mode("overwrite").partitionBy(partition_col).parquet(path)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+
+def _pick(rows: DataFrame, keys: list[str], keep: str, order: list[str] | None) -> DataFrame:
+    if not order:
+        raise ValueError("keep='first' or 'last' needs an order")
+    payload = F.struct(*[F.col(c) for c in rows.columns])
+    o = F.struct(*[F.col(c) for c in order])
+    agg = F.max_by(payload, o) if keep == "last" else F.min_by(payload, o)
+    return rows.groupBy(*keys).agg(agg.alias("_row")).select("_row.*")

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
+from evdemand.functions.columns import ntz_lit
+
 # Accepted values of the two enumerated columns.
 ACCEPTED_EVENT_TYPES = ["SESSION_START", "HEARTBEAT", "SESSION_END"]
 ACCEPTED_ANOMALY_TYPES = ["GHOST_SESSION", "CAPACITY_BREACH", "DEMAND_SPIKE", "CLUSTER_OVERLOAD"]
@@ -155,8 +157,8 @@ def check_pair_symmetry(pairs: DataFrame, tol: float = 0.01) -> DataFrame:
 def check_freshness(raw: DataFrame, as_of: dt.datetime, hours: int = 6, ts_col: str = "create_time") -> DataFrame:
     """One row: rows that arrived in the ``hours`` before ``as_of`` and whether
     there were any. The clock is the argument, never the current time."""
-    end = F.lit(as_of).cast("timestamp_ntz")
-    start = F.lit(as_of - dt.timedelta(hours=hours)).cast("timestamp_ntz")
+    end = ntz_lit(as_of)
+    start = ntz_lit(as_of - dt.timedelta(hours=hours))
     t = F.col(ts_col)
     n = raw.agg(F.count_if((t >= start) & (t <= end)).cast("long").alias("recent_rows"))
     return n.select(end.alias("as_of"), "recent_rows", (F.col("recent_rows") > 0).alias("passed"))

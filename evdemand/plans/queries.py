@@ -12,11 +12,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evdemand.operators import forecast, incremental, profiles, quality, reports, staging, utilization
+from evdemand.functions.columns import ntz_lit
+from evdemand.operators import forecast, incremental, profiles, quality, reports, sessions, staging, utilization
 from evdemand.plans import modeling
 from evdemand.plans.inputs import Tables
 from evdemand.plans.modeling import ModelRun
-from evdemand.sources import prices
+from evdemand.session import ensure_utc, join_path, new_work_dir
+from evdemand.sources import landing, prices
+from evdemand.sources.tables import table_path
+from evdemand.streaming import common, jobs
 
 
 def stage_charger_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,7 +262,7 @@ DEFAULT_CUTOFF = dt.datetime(2026, 7, 15)
 
 
 def _arrived_before(t: Tables, cutoff: dt.datetime) -> DataFrame:
-    return t.charger_messages.filter(F.col("create_time") < F.lit(cutoff).cast("timestamp_ntz"))
+    return t.charger_messages.filter(F.col("create_time") < ntz_lit(cutoff))
 
 
 def incremental_select(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -282,7 +286,7 @@ def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     hours before the cutoff on."""
     t = Tables(spark, data_dir)
     target = staging.stage_events(_arrived_before(t, DEFAULT_CUTOFF))
-    since = F.lit(DEFAULT_CUTOFF - dt.timedelta(hours=6)).cast("timestamp_ntz")
+    since = ntz_lit(DEFAULT_CUTOFF - dt.timedelta(hours=6))
     updates = staging.stage_events(t.charger_messages.filter(F.col("create_time") >= since))
     return incremental.merge_upsert(target, updates, staging.EVENT_KEY)
 
@@ -371,3 +375,110 @@ def spatial_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
         run = ModelRun(t, variant)
         parts.append(forecast.forecast_metrics(run.scored_test).select(F.lit(variant).alias("model_variant"), "*"))
     return parts[0].unionByName(parts[1])
+
+
+# ------------------------------------------------------------ landing files
+
+def land_weather_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalized weather readings landed as JSON by day, read back."""
+    t = Tables(spark, data_dir)
+    path = join_path(new_work_dir(spark, "land_weather_readings"), "weather")
+    landing.land_weather_readings(t.weather_readings, path)
+    return landing.read_landed_weather(spark, path)
+
+
+def load_landed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed weather files loaded into the raw envelope with arrival times."""
+    t = Tables(spark, data_dir)
+    path = join_path(new_work_dir(spark, "load_landed_readings"), "weather")
+    landing.land_weather_readings(t.weather_readings, path)
+    rows, _ = landing.load_landed_files(spark, path)
+    return rows
+
+
+def land_price_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tariff prices landed as JSON by day, read back."""
+    t = Tables(spark, data_dir)
+    path = join_path(new_work_dir(spark, "land_price_readings"), "grid_prices")
+    landing.land_price_readings(prices.tariff_prices(prices.zones_of_stations(t.stations)), path)
+    return landing.read_landed_prices(spark, path)
+
+
+# ------------------------------------------------------------ streams
+
+def _source_glob(data_dir: str, name: str) -> str:
+    """A glob naming one table's file or folder, usable as a file-stream source."""
+    return table_path(data_dir, name) + "*"
+
+
+def ingest_charger_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The telemetry dump consumed as a stream into the raw event table."""
+    ensure_utc(spark)
+    root = new_work_dir(spark, "ingest_charger_topic")
+    table = join_path(root, "raw_events")
+    stream = common.charger_message_files(spark, _source_glob(data_dir, "charger_messages"))
+    jobs.ingest_topic(stream, table, join_path(root, "checkpoint"))
+    return jobs.read_raw_table(spark, table)
+
+
+def stream_stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charger messages staged continuously (last write wins per event key)."""
+    ensure_utc(spark)
+    root = new_work_dir(spark, "stream_stage_events")
+    staged, quarantined = join_path(root, "staged"), join_path(root, "quarantine")
+    stream = common.charger_message_files(spark, _source_glob(data_dir, "charger_messages"))
+    jobs.stage_event_stream(stream, staged, quarantined, join_path(root, "checkpoint"))
+    return spark.read.parquet(staged).select(*staging.STAGED_EVENT_COLUMNS)
+
+
+def stream_stage_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weather responses staged continuously (latest fetch per slot wins)."""
+    ensure_utc(spark)
+    root = new_work_dir(spark, "stream_stage_weather")
+    table = join_path(root, "staged")
+    stream = common.weather_response_files(spark, _source_glob(data_dir, "weather_responses"))
+    jobs.stage_weather_stream(stream, table, join_path(root, "checkpoint"))
+    return spark.read.parquet(table).drop("reading_date")
+
+
+def stream_stage_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grid price files staged continuously (latest landing per stamp wins)."""
+    ensure_utc(spark)
+    root = new_work_dir(spark, "stream_stage_prices")
+    table = join_path(root, "staged")
+    stream = common.price_file_rows(spark, _source_glob(data_dir, "grid_price_files"))
+    jobs.stage_price_stream(stream, table, join_path(root, "checkpoint"))
+    return spark.read.parquet(table).drop("pricing_date")
+
+
+def _utilization_stream(spark: SparkSession, data_dir: str, name: str, alerts: bool):
+    ensure_utc(spark)
+    t = Tables(spark, data_dir)
+    root = new_work_dir(spark, name)
+    tables = jobs.UtilizationTables(root)
+    stream = common.charger_message_files(spark, _source_glob(data_dir, "charger_messages"))
+    jobs.utilization_stream(stream, t.stations, tables, join_path(root, "checkpoint"), alerts=alerts)
+    return t, tables
+
+
+def stream_station_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """15-minute utilization maintained continuously from the telemetry stream."""
+    _, tables = _utilization_stream(spark, data_dir, "stream_station_utilization", alerts=False)
+    return spark.read.parquet(tables.utilization).select(*utilization.UTILIZATION_COLUMNS)
+
+
+def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ghost-session and capacity-breach alerts raised as slots close."""
+    t, tables = _utilization_stream(spark, data_dir, "stream_anomaly_alerts", alerts=True)
+    jobs.flush_alerts(spark, tables, t.stations)
+    return jobs.read_alerts(spark, tables)
+
+
+def stream_charging_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session start/end pairs produced continuously by a stream-stream join."""
+    ensure_utc(spark)
+    root = new_work_dir(spark, "stream_charging_sessions")
+    table = join_path(root, "sessions")
+    stream = common.charger_message_files(spark, _source_glob(data_dir, "charger_messages"))
+    jobs.session_stream(stream, table, join_path(root, "checkpoint"))
+    return spark.read.parquet(table).select(*sessions.PAIR_COLUMNS)

@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evdemand.functions.columns import round_half_away
+from evdemand.functions.columns import ntz_lit, round_half_away
 
 # Tariff by UTC hour of the slot: 16-20 peak at 0.18 $/kWh; 22, 23 and 0-5
 # off-peak at 0.06; all other hours 0.10. Only 16-20 count as peak hours.
@@ -53,8 +53,8 @@ def tariff_prices(
                         F.lit(None).cast("double").alias("price_per_kwh_usd"),
                         F.lit(None).cast("boolean").alias("is_peak_hour")).limit(0)
     slots = F.sequence(
-        F.lit(start).cast("timestamp_ntz"),
-        F.lit(last).cast("timestamp_ntz"),
+        ntz_lit(start),
+        ntz_lit(last),
         F.make_dt_interval(F.lit(0), F.lit(0), F.lit(slot_minutes)),
     )
     s = z.select("zone_id", F.explode(slots).alias("pricing_timestamp"))
