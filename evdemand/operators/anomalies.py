@@ -118,3 +118,10 @@ def anomaly_flags(
         ),
     ]
     return anomaly_rows(base, flags)
+
+
+def latest_slot_rows(facts: DataFrame, cols: list[str]) -> DataFrame:
+    """Each station's latest row (all of ``cols``), e.g. to seed the spike
+    rule when only newer rows are re-evaluated."""
+    payload = F.struct(*[F.col(c) for c in cols])
+    return facts.groupBy("station_id").agg(F.max_by(payload, F.col("timestamp_15min")).alias("_r")).select("_r.*")

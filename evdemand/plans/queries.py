@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from evdemand.functions.columns import ntz_lit
 from evdemand.operators import forecast, incremental, profiles, quality, reports, sessions, staging, utilization
-from evdemand.plans import modeling
+from evdemand.plans import modeling, refresh
 from evdemand.plans.inputs import Tables
 from evdemand.plans.modeling import ModelRun
 from evdemand.session import ensure_utc, join_path, new_work_dir
@@ -367,6 +367,17 @@ def batch_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def feature_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 features with the largest mean absolute attribution over a
+    seeded sample of 500 test rows; per-row attributions are stored beside."""
+    run = ModelRun(Tables(spark, data_dir))
+    per_row, top = modeling.feature_attribution(run)
+    per_row.write.mode("overwrite").parquet(join_path(new_work_dir(spark, "feature_attribution"), "per_row"))
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.col("mean_abs_attribution").desc(),
+                                                                        "feature")))
+    return ranked.select(F.col("rank").cast("int"), "feature", "mean_abs_attribution")
+
+
 def spatial_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test errors of the model with and without the 8 neighbour features."""
     t = Tables(spark, data_dir)
@@ -482,3 +493,18 @@ def stream_charging_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = common.charger_message_files(spark, _source_glob(data_dir, "charger_messages"))
     jobs.session_stream(stream, table, join_path(root, "checkpoint"))
     return spark.read.parquet(table).select(*sessions.PAIR_COLUMNS)
+
+
+# ------------------------------------------------------------ scheduled jobs
+
+def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily job (freshness gate, all tables, data tests as a gate,
+    training and batch predictions); one row per step with its outcome."""
+    return refresh.daily_refresh(spark, data_dir)
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three incremental runs split by arrival time; returns the stored
+    utilization fact, which equals a full rebuild."""
+    store = refresh.incremental_refresh(spark, data_dir)
+    return spark.read.parquet(store.facts).drop("slot_date")

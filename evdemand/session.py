@@ -35,10 +35,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
-    # Only reached without a cluster-wide setting, i.e. in local runs and tests.
+    # Only reached without a cluster-wide setting, i.e. in local runs and
+    # tests. One fixed folder per machine lets separate local processes reuse
+    # stored models and tables, which are keyed by their inputs.
     local = _LOCAL_FALLBACK.get("dir")
     if local is None:
-        local = tempfile.mkdtemp(prefix="evdemand-ckpt-")
+        local = os.path.join(tempfile.gettempdir(), "evdemand-checkpoints")
+        os.makedirs(local, exist_ok=True)
         _LOCAL_FALLBACK["dir"] = local
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local
