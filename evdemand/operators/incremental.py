@@ -135,7 +135,10 @@ def merge_by_key(
     ``first`` the smaller. Only partitions (by ``partition_col``) that the
     updates touch are rewritten, through a staging folder and dynamic
     partition overwrite. Rerunning the same merge leaves the same table.
+    An empty update batch leaves the table as it is (and creates nothing).
     """
+    if updates.isEmpty():
+        return
     if not _table_exists(spark, path):
         rows = updates if keep == "replace" else _pick(updates, keys, keep, order)
         rows.write.mode("overwrite").partitionBy(partition_col).parquet(path)
