@@ -52,6 +52,51 @@ def distinct_messages(raw: DataFrame) -> DataFrame:
     return raw.dropDuplicates(["msg_partition", "msg_offset"])
 
 
+# Payload schema of a charger message. Fields whose JSON type matters (the
+# three that must be strings, and the numbers, where text becomes null) are
+# read as variants; text fields as strings (other scalars become their text).
+_CORRUPT = "_corrupt_record"
+PAYLOAD_SCHEMA = (
+    "event_type variant, station_id variant, timestamp variant, "
+    "charger_id string, connector_type string, session_id string, user_id_hash string, "
+    "energy_kwh_cumulative variant, power_kw variant, soc_pct variant, "
+    f"{_CORRUPT} string"
+)
+
+
+def parse_payload(value: Column) -> Column:
+    """The payload as a struct, parsed once per message; text that is not a
+    JSON object lands in ``_corrupt_record``."""
+    return F.from_json(value, PAYLOAD_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+
+
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy parsing.
+
+    A source with fewer splits than the cluster has task slots (a few large
+    row groups) would parse on a few cores only; it is redistributed round
+    robin first. Sources with enough splits, as at scale, are left alone.
+    """
+    if df.isStreaming:
+        return df
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
+
+
+def parsed_once(expr: Column, name: str) -> Column:
+    """Evaluate ``expr`` once per row as a generator output.
+
+    Filters on fields derived from a projected expression are pushed below
+    the projection with the expression inlined into every reference, which
+    for a JSON parse means one full parse per reference. A generator's output
+    is a new column that predicates cannot be pushed beneath, so the parse
+    runs exactly once per message.
+    """
+    return F.inline(F.array(F.struct(expr.alias(name))))
+
+
 def parse_charger_messages(raw: DataFrame, value_col: str = "msg_value") -> DataFrame:
     """Parse raw topic rows into typed event fields plus a quarantine reason.
 
@@ -60,23 +105,25 @@ def parse_charger_messages(raw: DataFrame, value_col: str = "msg_value") -> Data
     Expects ``msg_partition``, ``msg_offset``, ``create_time`` and ``value_col``.
     """
     value = F.col(value_col)
-    j = F.try_parse_json(value)
-    parsed = raw.select(
+    parsed = spread_for_parsing(raw).select(
         F.col("msg_partition").cast("int").alias("msg_partition"),
         F.col("msg_offset").cast("long").alias("msg_offset"),
         F.col("create_time").cast("timestamp_ntz").alias("create_time"),
         value.alias("raw_value"),
-        j.alias("_j"),
+        parsed_once(parse_payload(value), "_p"),
     )
-    v = F.col("_j")
-    ts_type = json_type(v, "$.timestamp")
-    ts_text_value = F.try_variant_get(v, "$.timestamp", "string")
-    event_ts = parse_iso_utc(ts_text_value)
-    event_type = json_string(v, "$.event_type")
-    station_id = json_string(v, "$.station_id")
+    p = F.col("_p")
+
+    def field(name: str) -> Column:
+        return p.getField(name)
+
+    ts_type = F.schema_of_variant(field("timestamp"))
+    event_ts = parse_iso_utc(F.when(ts_type == "STRING", F.variant_get(field("timestamp"), "$", "string")))
+    event_type = _string(field("event_type"))
+    station_id = _string(field("station_id"))
     reason = (
         F.when(F.col("raw_value").isNull(), F.lit("null_value"))
-        .when(~is_json_object(v), F.lit("invalid_json"))
+        .when(field(_CORRUPT).isNotNull(), F.lit("invalid_json"))
         .when(
             event_type.isNull() | station_id.isNull() | ts_type.isNull() | (ts_type == "VOID"),
             F.lit("missing_field"),
@@ -91,21 +138,30 @@ def parse_charger_messages(raw: DataFrame, value_col: str = "msg_value") -> Data
         reason.alias("reason"),
         event_type.alias("event_type"),
         station_id.alias("station_id"),
-        _text(v, "$.charger_id").alias("charger_id"),
-        _text(v, "$.connector_type").alias("connector_type"),
+        field("charger_id").alias("charger_id"),
+        field("connector_type").alias("connector_type"),
         event_ts.alias("event_timestamp"),
-        _text(v, "$.session_id").alias("session_id"),
-        json_number(v, "$.energy_kwh_cumulative", "double").alias("energy_kwh_cumulative"),
-        json_number(v, "$.power_kw", "double").alias("power_kw"),
-        json_number(v, "$.soc_pct", "int").alias("soc_pct"),
-        _text(v, "$.user_id_hash").alias("user_id_hash"),
+        field("session_id").alias("session_id"),
+        _number(field("energy_kwh_cumulative"), "double").alias("energy_kwh_cumulative"),
+        _number(field("power_kw"), "double").alias("power_kw"),
+        _number(field("soc_pct"), "int").alias("soc_pct"),
+        field("user_id_hash").alias("user_id_hash"),
     )
 
 
-def _text(v: Column, path: str) -> Column:
-    """A text field: strings as given, other scalars as their JSON text."""
-    t = json_type(v, path)
-    return F.when(t.isNotNull() & (t != "VOID"), F.try_variant_get(v, path, "string"))
+def _string(v: Column) -> Column:
+    """A variant's value when it is a JSON string, else null."""
+    return F.when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
+
+
+# Leading letters of the variant type names of JSON numbers.
+_NUMBER_TYPES = ("BIG", "INT", "SMA", "TIN", "DOU", "FLO", "DEC")
+
+
+def _number(v: Column, spark_type: str) -> Column:
+    """A variant's value when it is a JSON number, cast to ``spark_type``."""
+    is_number = F.substring(F.schema_of_variant(v), 1, 3).isin(*_NUMBER_TYPES)
+    return F.when(is_number, F.try_variant_get(v, "$", spark_type))
 
 
 def staged_rows(parsed: DataFrame) -> DataFrame:
@@ -167,9 +223,12 @@ def normalize_weather(responses: DataFrame) -> DataFrame:
     ``current``) gives 0, an explicit null or a non-number gives null.
     ``reading_timestamp`` is the 15-minute slot the call falls in.
     """
-    j = F.try_parse_json(F.col("body"))
-    ok = responses.select("region_id", F.col("fetched_at").cast("timestamp_ntz").alias("fetched_at"),
-                          "http_status", j.alias("_j"))
+    ok = spread_for_parsing(responses).select(
+        "region_id",
+        F.col("fetched_at").cast("timestamp_ntz").alias("fetched_at"),
+        "http_status",
+        parsed_once(F.try_parse_json(F.col("body")), "_j"),
+    )
     ok = ok.filter((F.col("http_status") == 200) & is_json_object(F.col("_j")))
     v = F.col("_j")
     fields = []
@@ -215,8 +274,10 @@ def parse_price_files(files: DataFrame) -> DataFrame:
     ``zone_id``, an ISO date-time ``timestamp`` and a price that is a number
     or numeric text. The stamp is kept to the microsecond, not slot-aligned.
     """
-    j = F.try_parse_json(F.col("content"))
-    df = files.select(F.col("landed_at").cast("timestamp_ntz").alias("landed_at"), j.alias("_j"))
+    df = spread_for_parsing(files).select(
+        F.col("landed_at").cast("timestamp_ntz").alias("landed_at"),
+        parsed_once(F.try_parse_json(F.col("content")), "_j"),
+    )
     v = F.col("_j")
     parsed = df.select(
         "landed_at",

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from evdemand.operators import anomalies, dimensions, facts, features, sessions, spatial, staging, utilization
 from evdemand.operators.enrichment import enrich_events
-from evdemand.session import ensure_utc
+from evdemand.session import checkpoint_root, ensure_utc
 from evdemand.sources.stations import load_stations
 from evdemand.sources.tables import read_table
 
@@ -23,10 +23,24 @@ from evdemand.sources.tables import read_table
 class Tables:
     """Raw inputs of one data folder and the tables derived from them."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, radius_km: float = 3.0):
+    def __init__(self, spark: SparkSession, data_dir: str, radius_km: float = 3.0, reuse: bool = True):
         self.spark = ensure_utc(spark)
         self.data_dir = data_dir
         self.radius_km = radius_km
+        self.reuse = reuse
+        if reuse:
+            checkpoint_root(self.spark)
+
+    def _shared(self, df: DataFrame) -> DataFrame:
+        """Materialize a table that several branches of one job read.
+
+        Without this, every branch would recompute it from the raw inputs
+        (Spark reuses a shuffle only between identical sub-plans). A reliable
+        checkpoint writes it once to the shared checkpoint folder and cuts
+        the lineage, so a lost executor re-reads files instead of re-parsing
+        raw messages.
+        """
+        return df.checkpoint(eager=True) if self.reuse else df
 
     # raw inputs ---------------------------------------------------------
     def raw(self, name: str) -> DataFrame:
@@ -55,7 +69,7 @@ class Tables:
     # staging ------------------------------------------------------------
     @cached_property
     def staged_events(self) -> DataFrame:
-        return staging.stage_events(self.charger_messages)
+        return self._shared(staging.stage_events(self.charger_messages))
 
     @cached_property
     def quarantine(self) -> DataFrame:
@@ -67,11 +81,11 @@ class Tables:
 
     @cached_property
     def staged_weather(self) -> DataFrame:
-        return staging.stage_weather(self.weather_readings)
+        return self._shared(staging.stage_weather(self.weather_readings))
 
     @cached_property
     def staged_prices(self) -> DataFrame:
-        return staging.stage_grid_prices(self.grid_price_files)
+        return self._shared(staging.stage_grid_prices(self.grid_price_files))
 
     # dimensions ---------------------------------------------------------
     @cached_property
@@ -102,7 +116,7 @@ class Tables:
 
     @cached_property
     def utilization(self) -> DataFrame:
-        return utilization.station_utilization(self.staged_events, self.stations)
+        return self._shared(utilization.station_utilization(self.staged_events, self.stations))
 
     @cached_property
     def pairs(self) -> DataFrame:
@@ -114,8 +128,10 @@ class Tables:
 
     @cached_property
     def utilization_facts(self) -> DataFrame:
-        return facts.utilization_facts(
-            self.utilization, self.spatial_features, self.stations, self.staged_weather, self.staged_prices
+        return self._shared(
+            facts.utilization_facts(
+                self.utilization, self.spatial_features, self.stations, self.staged_weather, self.staged_prices
+            )
         )
 
     @cached_property
