@@ -248,7 +248,8 @@ def dq_pair_symmetry(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_freshness_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw telemetry rows that arrived in the 6 hours before 2026-07-31 02:00."""
     t = Tables(spark, data_dir)
-    return quality.check_freshness(t.charger_messages, dt.datetime(2026, 7, 31, 2, 0, 0), 6)
+    raw = staging.distinct_messages(t.charger_messages)
+    return quality.check_freshness(raw, dt.datetime(2026, 7, 31, 2, 0, 0), 6)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -304,11 +305,10 @@ def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_station_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's newest 96 training rows with their recency rank."""
+    """Each station's newest 96 training rows: the row keys and recency rank
+    (rank 1 is the newest); the features are joined back by key when scored."""
     rows = forecast.recent_rows(Tables(spark, data_dir).training_dataset)
-    return rows.select("station_id", "timestamp_15min", "recency_rank", *[
-        c for c in rows.columns if c not in ("station_id", "timestamp_15min", "recency_rank")
-    ])
+    return rows.select("station_id", "timestamp_15min", "recency_rank")
 
 
 def _stand_in_scores(run: ModelRun) -> DataFrame:
