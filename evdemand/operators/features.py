@@ -82,12 +82,8 @@ def lag_and_rolling(facts: DataFrame, value_col: str = "utilization_pct") -> Dat
     return out.select(
         *[c for c in facts.columns],
         *LAGS.keys(),
-        F.when(F.col("_dn") > 0, (F.col("_ds") / F.col("_dn")).cast("double")).alias(
-            "rolling_24h_avg_util"
-        ),
-        F.when(F.col("_wn") > 0, (F.col("_ws") / F.col("_wn")).cast("double")).alias(
-            "rolling_7d_avg_util"
-        ),
+        F.when(F.col("_dn") > 0, F.col("_ds").cast("double") / F.col("_dn")).alias("rolling_24h_avg_util"),
+        F.when(F.col("_wn") > 0, F.col("_ws").cast("double") / F.col("_wn")).alias("rolling_7d_avg_util"),
         F.when(F.col("_dn") >= 2, F.sqrt(F.greatest(var, F.lit(0.0)))).alias("rolling_24h_std_util"),
     )
 
