@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from evdemand.operators import anomalies, dimensions, facts, features, sessions, spatial, staging, utilization
 from evdemand.operators.enrichment import enrich_events
-from evdemand.session import checkpoint_root, ensure_utc
+from evdemand.session import ensure_utc, join_path, new_work_dir
 from evdemand.sources.stations import load_stations
 from evdemand.sources.tables import read_table
 
@@ -28,19 +28,25 @@ class Tables:
         self.data_dir = data_dir
         self.radius_km = radius_km
         self.reuse = reuse
-        if reuse:
-            checkpoint_root(self.spark)
+        self._work_dir: str | None = None
 
-    def _shared(self, df: DataFrame) -> DataFrame:
+    def _shared(self, name: str, df: DataFrame) -> DataFrame:
         """Materialize a table that several branches of one job read.
 
         Without this, every branch would recompute it from the raw inputs
-        (Spark reuses a shuffle only between identical sub-plans). A reliable
-        checkpoint writes it once to the shared checkpoint folder and cuts
-        the lineage, so a lost executor re-reads files instead of re-parsing
-        raw messages.
+        (Spark reuses a shuffle only between identical sub-plans). The table
+        is written once as Parquet below the shared checkpoint folder and read
+        back: the lineage is cut, a lost executor re-reads files instead of
+        re-parsing raw messages, and later reads still prune columns and push
+        filters down.
         """
-        return df.checkpoint(eager=True) if self.reuse else df
+        if not self.reuse:
+            return df
+        if self._work_dir is None:
+            self._work_dir = new_work_dir(self.spark, "tables")
+        path = join_path(self._work_dir, name)
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     # raw inputs ---------------------------------------------------------
     def raw(self, name: str) -> DataFrame:
@@ -69,7 +75,7 @@ class Tables:
     # staging ------------------------------------------------------------
     @cached_property
     def staged_events(self) -> DataFrame:
-        return self._shared(staging.stage_events(self.charger_messages))
+        return self._shared("stage_charger_events", staging.stage_events(self.charger_messages))
 
     @cached_property
     def quarantine(self) -> DataFrame:
@@ -81,11 +87,11 @@ class Tables:
 
     @cached_property
     def staged_weather(self) -> DataFrame:
-        return self._shared(staging.stage_weather(self.weather_readings))
+        return self._shared("stage_weather", staging.stage_weather(self.weather_readings))
 
     @cached_property
     def staged_prices(self) -> DataFrame:
-        return self._shared(staging.stage_grid_prices(self.grid_price_files))
+        return self._shared("stage_grid_prices", staging.stage_grid_prices(self.grid_price_files))
 
     # dimensions ---------------------------------------------------------
     @cached_property
@@ -116,7 +122,9 @@ class Tables:
 
     @cached_property
     def utilization(self) -> DataFrame:
-        return self._shared(utilization.station_utilization(self.staged_events, self.stations))
+        return self._shared(
+            "station_utilization_15min", utilization.station_utilization(self.staged_events, self.stations)
+        )
 
     @cached_property
     def pairs(self) -> DataFrame:
@@ -129,6 +137,7 @@ class Tables:
     @cached_property
     def utilization_facts(self) -> DataFrame:
         return self._shared(
+            "fact_station_utilization",
             facts.utilization_facts(
                 self.utilization, self.spatial_features, self.stations, self.staged_weather, self.staged_prices
             )
