@@ -19,7 +19,6 @@ from evdemand.functions.columns import (
     json_number,
     json_number_or_text,
     json_string,
-    json_type,
     parse_iso_utc,
     surrogate_key,
     ts_text,

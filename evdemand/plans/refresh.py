@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from evdemand.functions.columns import ntz_lit
 from evdemand.operators import anomalies, dimensions, facts, quality, sessions, spatial, staging, utilization
+from evdemand.operators.enrichment import enrich_events
 from evdemand.operators.incremental import merge_by_key
 from evdemand.plans.inputs import Tables
 from evdemand.session import join_path, new_work_dir
-from evdemand.sources.stations import load_stations
 
 EVENT_ORDER_LAST = ["_kafka_offset", "_kafka_timestamp", "_kafka_partition"]
 
@@ -71,7 +71,7 @@ def daily_refresh(
     t = Tables(spark, data_dir)
     steps: list[tuple[str, str, int]] = []
 
-    fresh = quality.check_freshness(t.charger_messages, as_of, 6).collect()[0]
+    fresh = quality.check_freshness(staging.distinct_messages(t.charger_messages), as_of, 6).collect()[0]
     if not fresh["passed"]:
         raise QualityGateFailed(f"no raw telemetry in the 6 hours before {as_of}")
     steps.append(("freshness_check", "passed", int(fresh["recent_rows"])))
@@ -86,6 +86,13 @@ def daily_refresh(
     store("quarantine_charger_messages", t.quarantine)
     weather = store("stage_weather", t.staged_weather)
     prices = store("stage_grid_prices", t.staged_prices)
+    store(
+        "enrich_events",
+        enrich_events(events.drop("event_date"), t.stations, weather, prices).withColumn(
+            "event_date", F.to_date("event_timestamp")
+        ),
+        "event_date",
+    )
     stations = store("dim_station", dimensions.dim_station(t.stations))
     geography = store("dim_geography", dimensions.dim_geography(t.stations))
     calendar = store("dim_date_time", dimensions.dim_date_time(spark))
@@ -150,6 +157,7 @@ class IncrementalTables:
     def __init__(self, root: str):
         self.root = root
         self.staged = join_path(root, "stage_charger_events")
+        self.enriched = join_path(root, "enrich_events")
         self.quarantine = join_path(root, "quarantine_charger_messages")
         self.sessions = join_path(root, "fact_charging_sessions")
         self.utilization = join_path(root, "station_utilization_15min")
@@ -174,7 +182,8 @@ def refresh_increment(spark: SparkSession, t: Tables, messages: DataFrame, store
     Returns the event dates whose partitions were recomputed. Every table
     equals a full rebuild over all messages folded in so far:
 
-    * staged events merge by event key, keeping the latest copy;
+    * staged events merge by event key, keeping the latest copy, and their
+      enriched rows are rebuilt for every date that received an event;
     * utilization, neighbour features and the utilization fact are
       recomputed for every date that received an event (a slot lies in its
       event's date, and neighbours share the slot);
@@ -204,8 +213,12 @@ def refresh_increment(spark: SparkSession, t: Tables, messages: DataFrame, store
     stations, weather, prices = t.stations, t.staged_weather, t.staged_prices
     staged_all = spark.read.parquet(store.staged)
 
-    # utilization, neighbour features and the fact for the touched dates
+    # enriched events, utilization, neighbour features and the fact for the touched dates
     touched = staged_all.filter(_in_dates("event_date", dates))
+    enriched = enrich_events(touched.drop("event_date"), stations, weather, prices).withColumn(
+        "event_date", F.to_date("event_timestamp")
+    )
+    _overwrite_partitions(enriched, store.enriched, "event_date")
     util = utilization.station_utilization(touched, stations).withColumn("slot_date", F.to_date("timestamp_15min"))
     _overwrite_partitions(util, store.utilization, "slot_date")
     util_d = spark.read.parquet(store.utilization).filter(_in_dates("slot_date", dates))

@@ -47,6 +47,7 @@ def test_incremental_refresh_equals_full_rebuild(spark, small_dir):
         return spark.read.parquet(path).drop(*drop)
 
     assert _same(read(store.staged, "event_date"), t.staged_events)
+    assert _same(read(store.enriched, "event_date"), t.enriched_events)
     assert _same(read(store.utilization, "slot_date"), t.utilization)
     assert _same(read(store.spatial, "slot_date"), t.spatial_features)
     assert _same(read(store.facts, "slot_date"), t.utilization_facts)
