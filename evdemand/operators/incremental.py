@@ -85,30 +85,15 @@ def merge_into_table(
     """Upsert ``updates`` into the Parquet table at ``path``, partitioned by
     ``partition_col``, rewriting only the partitions the updates touch.
 
-    The merged partitions are first written to a staging folder and then
-    swapped in with dynamic partition overwrite, so the target is never read
-    and overwritten by the same job. A rerun with the same updates gives the
-    same table. Creates the table when it does not exist yet.
+    Refuses an update batch with repeated keys. The merged partitions are
+    first written to a staging folder and then swapped in with dynamic
+    partition overwrite, so the target is never read and overwritten by the
+    same job; a rerun with the same updates gives the same table. Creates the
+    table when it does not exist yet.
     """
     if check:
         assert_unique_keys(updates, keys)
-    if not _table_exists(spark, path):
-        updates.write.mode("overwrite").partitionBy(partition_col).parquet(path)
-        return
-    existing = spark.read.parquet(path)
-    touched = updates.select(partition_col).distinct()
-    in_touched = existing.join(touched, partition_col, "left_semi")
-    merged = merge_upsert(in_touched, updates.select(*existing.columns), keys, check=False)
-    staging = join_path(new_work_dir(spark, "merge"), "staged")
-    merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        spark.read.parquet(staging).select(*existing.columns).write.mode("overwrite").partitionBy(
-            partition_col
-        ).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    merge_by_key(spark, path, updates, keys, partition_col, keep="replace")
 
 
 def _table_exists(spark: SparkSession, path: str) -> bool:
@@ -136,8 +121,11 @@ def merge_by_key(
     updates touch are rewritten, through a staging folder and dynamic
     partition overwrite. Rerunning the same merge leaves the same table.
     An empty update batch leaves the table as it is (and creates nothing).
+    The touched partition values (dates, bounded by the batch's time span)
+    become a literal filter, so only those partitions are read.
     """
-    if updates.isEmpty():
+    touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
+    if not touched:
         return
     if not _table_exists(spark, path):
         rows = updates if keep == "replace" else _pick(updates, keys, keep, order)
@@ -146,8 +134,7 @@ def merge_by_key(
     existing = spark.read.parquet(path)
     cols = existing.columns
     updates = updates.select(*cols)
-    touched = updates.select(partition_col).distinct()
-    in_touched = existing.join(touched, partition_col, "left_semi")
+    in_touched = existing.filter(_in_partitions(partition_col, touched))
     if keep == "replace":
         merged = merge_upsert(in_touched, updates, keys, check=False)
     else:
@@ -162,6 +149,14 @@ def merge_by_key(
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
+def _in_partitions(col: str, values: list):
+    present = [v for v in values if v is not None]
+    cond = F.col(col).isin(*present) if present else F.lit(False)
+    if len(present) < len(values):
+        cond = cond | F.col(col).isNull()
+    return cond
+
+
 def _pick(rows: DataFrame, keys: list[str], keep: str, order: list[str] | None) -> DataFrame:
     if not order:
         raise ValueError("keep='first' or 'last' needs an order")

@@ -146,3 +146,21 @@ def test_late_event_profile(spark):
     r = profiles.late_event_profile(ev).collect()[0]
     assert (r.events, r.late_events, r.very_late_events) == (3, 1, 1)
     assert r.max_delay_seconds == 2 * 86400 + 3600
+
+
+def test_merge_into_table_rewrites_touched_partitions(spark):
+    import os
+    import tempfile
+
+    path = os.path.join(tempfile.mkdtemp(prefix="run-"), "t")
+    schema = "k string, d date, v int"
+    d1, d2 = dt.date(2026, 7, 1), dt.date(2026, 7, 2)
+    incremental.merge_into_table(spark, path, spark.createDataFrame([("a", d1, 1), ("b", d2, 2)], schema), ["k"], "d")
+    updates = spark.createDataFrame([("a", d1, 10), ("c", d1, 3)], schema)
+    incremental.merge_into_table(spark, path, updates, ["k"], "d")
+    incremental.merge_into_table(spark, path, updates, ["k"], "d")
+    got = rows(spark.read.parquet(path), "k", "v")
+    assert got == [("a", 10), ("b", 2), ("c", 3)]
+    with pytest.raises(incremental.DuplicateKeyError):
+        incremental.merge_into_table(spark, path, updates.unionByName(updates), ["k"], "d")
+    assert rows(spark.read.parquet(path), "k", "v") == got
