@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from evdemand.functions.columns import as_decimal, surrogate_key, ts_text
+from evdemand.operators.joins import sized_broadcast
 
 ANOMALY_COLUMNS = [
     "anomaly_id",
@@ -58,7 +59,7 @@ def breach_condition(factor: float = 1.1):
 
 def with_station_capacity(facts: DataFrame, stations: DataFrame) -> DataFrame:
     cap = stations.select("station_id", "max_capacity_kw")
-    return facts.join(cap, "station_id", "left")
+    return facts.join(sized_broadcast(cap), "station_id", "left")
 
 
 def anomaly_rows(flagged: DataFrame, flags: list) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evdemand.functions.columns import floor_minutes
+from evdemand.operators.joins import sized_broadcast
 
 
 def _weather(weather: DataFrame, *cols: str) -> DataFrame:
@@ -46,12 +47,12 @@ def with_context(
         F.col("utility_zone").alias("_zone"),
         *station_cols,
     )
-    out = df.join(st, "station_id", "left")
+    out = df.join(sized_broadcast(st), "station_id", "left")
     out = out.withColumn("_wslot", floor_minutes(ts_col, weather_minutes)).withColumn(
         "_pslot", floor_minutes(ts_col, price_minutes)
     )
-    out = out.join(_weather(weather, *weather_cols), ["_region", "_wslot"], "left")
-    out = out.join(_prices(prices, *price_cols), ["_zone", "_pslot"], "left")
+    out = out.join(sized_broadcast(_weather(weather, *weather_cols)), ["_region", "_wslot"], "left")
+    out = out.join(sized_broadcast(_prices(prices, *price_cols)), ["_zone", "_pslot"], "left")
     return out.drop("_region", "_zone", "_wslot", "_pslot")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from evdemand.functions.columns import as_decimal
+from evdemand.operators.joins import sized_broadcast
 from evdemand.operators.spatial import SPATIAL_FEATURES
 
 # Row offsets of the lag features: one slot, one hour, one day, one week of slots.
@@ -94,7 +95,7 @@ def training_dataset(facts: DataFrame, stations: DataFrame) -> DataFrame:
     lag are dropped after the windows are evaluated."""
     feats = lag_and_rolling(facts).filter(F.col("util_lag_1h").isNotNull())
     st = stations.select("station_id", "max_capacity_kw", "total_connectors", "station_type", "pricing_tier")
-    out = feats.join(st, "station_id", "left").withColumn(
+    out = feats.join(sized_broadcast(st), "station_id", "left").withColumn(
         "target_utilization_pct", F.col("utilization_pct")
     )
     return out.select(*TRAINING_COLUMNS)

@@ -1,0 +1,32 @@
+"""Join helpers: broadcast a lookup side only after checking its size.
+
+Lookup tables (stations, weather and price readings, neighbour edges) are
+small in practice but grow with the network. ``sized_broadcast`` marks a side
+for broadcast only when the optimizer's size estimate of that side is under a
+limit; above it the join stays a shuffle join, where adaptive execution still
+measures the real size at run time and splits skewed partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest estimated size of a side that is broadcast to every executor.
+DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df`` in bytes (None if unknown)."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:  # the estimate is advisory; without one, do not broadcast
+        return None
+
+
+def sized_broadcast(df: DataFrame, limit_bytes: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast when its estimated size is within the limit."""
+    size = estimated_bytes(df)
+    if size is not None and size <= limit_bytes:
+        return F.broadcast(df)
+    return df

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from evdemand.functions.columns import EARTH_RADIUS_KM, haversine_km, round_half_away
+from evdemand.operators.joins import sized_broadcast
 
 PAIR_COLUMNS = [
     "focal_station_id",
@@ -154,7 +155,7 @@ def neighbor_aggregates(util: DataFrame, pairs: DataFrame, saturation_threshold:
         F.col("neighbor_capacity_kw").alias("_cap"),
         F.col("distance_km").alias("_d"),
     )
-    fan = nb.join(edges, "neighbor_station_id", "inner")
+    fan = nb.join(sized_broadcast(edges), "neighbor_station_id", "inner")
     w = F.lit(1.0) / (F.col("_d") + F.lit(0.1))
     return fan.groupBy(F.col("focal_station_id").alias("station_id"), "timestamp_15min").agg(
         F.avg("_u").alias("nearby_avg_utilization"),

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evdemand.functions.columns import as_decimal, day_of_week_sunday0, floor_minutes, round_half_away
+from evdemand.operators.joins import sized_broadcast
 
 UTILIZATION_COLUMNS = [
     "station_id",
@@ -70,7 +71,7 @@ def station_utilization(events: DataFrame, stations: DataFrame, slot_minutes: in
         F.col("total_connectors").alias("_conn"),
         as_decimal("max_capacity_kw", 24, 6).alias("_cap"),
     )
-    joined = loads.join(attrs, "station_id", "left")
+    joined = loads.join(sized_broadcast(attrs), "station_id", "left")
     ratio = F.try_divide(F.col("_sum") * F.lit(100), F.col("_cap"))
     util = F.when(
         F.col("_cap").isNotNull() & (F.col("_cap") != 0),
