@@ -24,13 +24,21 @@ from evdemand.streaming import common, jobs
 
 
 def stage_charger_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parsed, typed, deduplicated charger events (one per event key)."""
-    return Tables(spark, data_dir).staged_events
+    """Parsed, typed, deduplicated charger events (one per event key), written
+    as the staged table beside the quarantine of unstageable messages."""
+    staged, _ = refresh.stage_telemetry(Tables(spark, data_dir), new_work_dir(spark, "stage_charger_events"))
+    return staged
 
 
 def quarantine_charger_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw charger messages that cannot be staged, with the first reason."""
-    return Tables(spark, data_dir).quarantine
+    """Raw charger messages that cannot be staged, with the first reason,
+    written as the quarantine table."""
+    t = Tables(spark, data_dir)
+    path = join_path(new_work_dir(spark, "quarantine_charger_messages"), "quarantine_charger_messages")
+    t.quarantine.withColumn("create_date", F.to_date("create_time")).write.mode("overwrite").partitionBy(
+        "create_date"
+    ).parquet(path)
+    return spark.read.parquet(path).select(*staging.QUARANTINE_COLUMNS)
 
 
 def load_stations(spark: SparkSession, data_dir: str) -> DataFrame:

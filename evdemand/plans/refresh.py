@@ -48,6 +48,24 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
+# ------------------------------------------------------------------ staging job
+
+def stage_telemetry(t: Tables, root: str) -> tuple[DataFrame, DataFrame]:
+    """Stage the telemetry of ``t`` into ``root``: unstageable messages go to
+    ``quarantine_charger_messages`` with their reason (by arrival date), staged
+    events to ``stage_charger_events`` (by event date). Returns both tables
+    read back, without the partition columns."""
+    spark = t.spark
+    quarantine = t.quarantine.withColumn("create_date", F.to_date("create_time"))
+    _write(quarantine, join_path(root, "quarantine_charger_messages"), "create_date")
+    events = t.staged_events.withColumn("event_date", F.to_date("event_timestamp"))
+    _write(events, join_path(root, "stage_charger_events"), "event_date")
+    return (
+        spark.read.parquet(join_path(root, "stage_charger_events")).select(*staging.STAGED_EVENT_COLUMNS),
+        spark.read.parquet(join_path(root, "quarantine_charger_messages")).select(*staging.QUARANTINE_COLUMNS),
+    )
+
+
 # ------------------------------------------------------------------ daily job
 
 def daily_refresh(
@@ -81,9 +99,9 @@ def daily_refresh(
         steps.append((name, "written", out.count()))
         return out
 
-    events = store("stage_charger_events",
-                   t.staged_events.withColumn("event_date", F.to_date("event_timestamp")), "event_date")
-    store("quarantine_charger_messages", t.quarantine)
+    events, quarantined = stage_telemetry(t, root)
+    steps.append(("stage_charger_events", "written", events.count()))
+    steps.append(("quarantine_charger_messages", "written", quarantined.count()))
     weather = store("stage_weather", t.staged_weather)
     prices = store("stage_grid_prices", t.staged_prices)
     store(
