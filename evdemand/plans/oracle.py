@@ -2,8 +2,9 @@
 
 Each ``sql/<name>.sql`` file beside this module computes one job's result
 from the raw tables registered as views under their names. A file whose
-first line reads ``-- needs: a, b`` uses the results of the named files,
-which are supplied as common table expressions.
+first line reads ``-- needs: a, b`` uses the results of the named files
+(jobs, or shared parts under ``sql/parts/``), which are supplied as common
+table expressions.
 """
 
 from __future__ import annotations
@@ -15,7 +16,11 @@ NEEDS = "-- needs:"
 
 
 def _text(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text().strip().rstrip(";")
+    """A job's SQL, or a shared part (``sql/parts/``) that jobs build on."""
+    path = SQL_DIR / f"{name}.sql"
+    if not path.exists():
+        path = SQL_DIR / "parts" / f"{name}.sql"
+    return path.read_text().strip().rstrip(";")
 
 
 def _needs(text: str) -> list[str]:
