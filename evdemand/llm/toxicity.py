@@ -37,7 +37,7 @@ from evdemand.llm.labelled import fit_logistic, held_out, logistic, training_lab
 from evdemand.sources.tables import read_table
 
 #: Labelled documents that the model learns from at most, and the longest text among them.
-MAX_TRAINING_DOCS = 8_000
+MAX_TRAINING_DOCS = 6_000
 MAX_TRAINING_CHARS = 200_000
 
 _BREAK = re.compile(rb"[^0-9a-z\x80-\xff]+")
