@@ -57,10 +57,10 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
 
     inner = np.flatnonzero(texts_of[1:] == texts_of[:-1])
     pairs = words[inner] * np.uint64(3) + words[inner + 1]
-    some, some_pairs, some_bytes = np.maximum(n_words, 1), np.maximum(n_words - 1, 1), np.maximum(sizes, 1)
+    n_pairs, some, some_bytes = np.maximum(n_words - 1, 0), np.maximum(n_words, 1), np.maximum(sizes, 1)
     return np.column_stack([
         np.log1p(sizes), (sizes - kinds[:, 3] - kinds[:, 4]) / some, n_words / (kinds[:, 4] + 1),
-        distinct(words, texts_of) / some, 1 - distinct(pairs, texts_of[inner]) / some_pairs, kinds / some_bytes[:, None]])
+        distinct(words, texts_of) / some, (n_pairs - distinct(pairs, texts_of[inner])) / np.maximum(n_pairs, 1), kinds / some_bytes[:, None]])
 
 
 @dataclass
