@@ -77,9 +77,10 @@ def lag_and_rolling(facts: DataFrame, value_col: str = "utilization_pct") -> Dat
         week_sum.alias("_ws"),
         week_n.alias("_wn"),
     )
-    dn = F.col("_dn").cast("double")
-    ds = F.col("_ds").cast("double")
-    var = (F.col("_dq").cast("double") - ds * ds / dn) / (dn - F.lit(1.0))
+    # Exact decimals up to the division: equal values deviate by exactly 0.
+    dn, ds = F.col("_dn").cast("decimal(4,0)"), F.col("_ds").cast("decimal(16,6)")
+    squares = (dn * F.col("_dq").cast("decimal(28,12)") - ds * ds).cast("double")
+    var = squares / (F.col("_dn") * (F.col("_dn") - F.lit(1))).cast("double")
     return out.select(
         *[c for c in facts.columns],
         *LAGS.keys(),

@@ -164,6 +164,14 @@ def check_freshness(raw: DataFrame, as_of: dt.datetime, hours: int = 6, ts_col:
     return n.select(end.alias("as_of"), "recent_rows", (F.col("recent_rows") > 0).alias("passed"))
 
 
+def check_raw_freshness(messages: DataFrame, as_of: dt.datetime, hours: int = 6) -> DataFrame:
+    """``check_freshness`` of raw telemetry, each message counted once. The time
+    filter comes first, so it reaches the scan and only recent rows are compared."""
+    recent = messages.where(F.col("create_time").between(ntz_lit(as_of - dt.timedelta(hours=hours)), ntz_lit(as_of)))
+    return check_freshness(recent.select("msg_partition", "msg_offset", "create_time").dropDuplicates(
+        ["msg_partition", "msg_offset"]), as_of, hours)
+
+
 def not_null_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union([check_not_null(tables[t], t, cols) for t, cols in NOT_NULL_TESTS.items()])
 

@@ -66,7 +66,21 @@ PAYLOAD_SCHEMA = (
 def parse_payload(value: Column) -> Column:
     """The payload as a struct, parsed once per message; text that is not a
     JSON object lands in ``_corrupt_record``."""
-    return F.from_json(value, PAYLOAD_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    return F.from_json(value, PAYLOAD_SCHEMA, {
+        "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false",
+        "allowNonNumericNumbers": "false"})
+
+
+def beyond_one_object(value: Column) -> Column:
+    """Whether text that starts with a JSON object is blank or goes on after the object.
+
+    The parser stops at the end of the object. Most payloads are flat, so one
+    closing brace at the very end settles it; only others are parsed as a list.
+    """
+    braces = F.length(value) - F.length(F.replace(value, F.lit("}"), F.lit("")))
+    return (F.when(~F.regexp_replace(value, r"\s+$", "").endswith("}"), True)
+            .when(braces > 1, F.coalesce(F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) != 1, F.lit(True)))
+            .otherwise(False))
 
 
 def spread_for_parsing(df: DataFrame) -> DataFrame:
@@ -122,7 +136,7 @@ def parse_charger_messages(raw: DataFrame, value_col: str = "msg_value") -> Data
     station_id = _string(field("station_id"))
     reason = (
         F.when(F.col("raw_value").isNull(), F.lit("null_value"))
-        .when(field(_CORRUPT).isNotNull(), F.lit("invalid_json"))
+        .when(field(_CORRUPT).isNotNull() | beyond_one_object(F.col("raw_value")), F.lit("invalid_json"))
         .when(
             event_type.isNull() | station_id.isNull() | ts_type.isNull() | (ts_type == "VOID"),
             F.lit("missing_field"),
@@ -201,8 +215,9 @@ def stage_events(raw: DataFrame, value_col: str = "msg_value") -> DataFrame:
 
 def quarantine_messages(raw: DataFrame, value_col: str = "msg_value") -> DataFrame:
     """Distinct raw messages that cannot be staged, with the first failing rule."""
-    parsed = parse_charger_messages(distinct_messages(raw), value_col)
-    return parsed.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+    parsed = parse_charger_messages(raw, value_col)
+    bad = parsed.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+    return bad.dropDuplicates(["msg_partition", "msg_offset"])
 
 
 # ---------------------------------------------------------------- weather

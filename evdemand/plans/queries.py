@@ -256,8 +256,7 @@ def dq_pair_symmetry(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_freshness_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw telemetry rows that arrived in the 6 hours before 2026-07-31 02:00."""
     t = Tables(spark, data_dir)
-    raw = staging.distinct_messages(t.charger_messages)
-    return quality.check_freshness(raw, dt.datetime(2026, 7, 31, 2, 0, 0), 6)
+    return quality.check_raw_freshness(t.charger_messages, dt.datetime(2026, 7, 31, 2, 0, 0), 6)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -409,9 +408,10 @@ def land_weather_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_landed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed weather files loaded into the raw envelope with arrival times."""
     t = Tables(spark, data_dir)
-    path = join_path(new_work_dir(spark, "load_landed_readings"), "weather")
-    landing.land_weather_readings(t.weather_readings, path)
-    rows, _ = landing.load_landed_files(spark, path)
+    root = new_work_dir(spark, "load_landed_readings")
+    landing.land_weather_readings(t.weather_readings, join_path(root, "weather"))
+    rows, rejects = landing.load_landed_files(spark, join_path(root, "weather"))
+    rejects.write.parquet(join_path(root, "rejects"))
     return rows
 
 
@@ -515,4 +515,4 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three incremental runs split by arrival time; returns the stored
     utilization fact, which equals a full rebuild."""
     store = refresh.incremental_refresh(spark, data_dir)
-    return spark.read.parquet(store.facts).drop("slot_date")
+    return refresh.read_stored(spark, store.facts, ["slot_date"])

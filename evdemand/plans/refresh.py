@@ -22,6 +22,7 @@ from evdemand.operators.incremental import merge_by_key
 from evdemand.plans.inputs import Tables
 from evdemand.session import join_path, new_work_dir
 
+PARTITION_COLUMNS = ("event_date", "slot_date", "session_date", "detected_date")
 EVENT_ORDER_LAST = ["_kafka_offset", "_kafka_timestamp", "_kafka_partition"]
 
 
@@ -37,9 +38,16 @@ def _write(df: DataFrame, path: str, partition_by: str | None = None) -> DataFra
     return df.sparkSession.read.parquet(path)
 
 
-def _overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    """Replace exactly the partitions present in ``df``."""
+def _overwrite_partitions(df: DataFrame, path: str, partition_col: str, dates: Sequence[dt.date] = ()) -> None:
+    """Replace the partitions present in ``df`` and those of ``dates``.
+
+    Overwriting can't empty a partition, so each of ``dates`` gets one row of
+    nulls besides its own, which :func:`read_stored` leaves out.
+    """
     spark = df.sparkSession
+    if dates:
+        blank = spark.range(1).select(F.explode(F.array(*[F.lit(d) for d in dates])).alias(partition_col))
+        df = df.unionByName(blank, allowMissingColumns=True)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
@@ -89,7 +97,7 @@ def daily_refresh(
     t = Tables(spark, data_dir)
     steps: list[tuple[str, str, int]] = []
 
-    fresh = quality.check_freshness(staging.distinct_messages(t.charger_messages), as_of, 6).collect()[0]
+    fresh = quality.check_raw_freshness(t.charger_messages, as_of, 6).collect()[0]
     if not fresh["passed"]:
         raise QualityGateFailed(f"no raw telemetry in the 6 hours before {as_of}")
     steps.append(("freshness_check", "passed", int(fresh["recent_rows"])))
@@ -205,11 +213,12 @@ def refresh_increment(spark: SparkSession, t: Tables, messages: DataFrame, store
     * utilization, neighbour features and the utilization fact are
       recomputed for every date that received an event (a slot lies in its
       event's date, and neighbours share the slot);
-    * sessions are recomputed for start dates one day around those dates
-      (a kept session lasts under 24 hours);
+    * sessions named by a new event are recomputed from all their events, and
+      replace their earlier rows on whatever date those were stored;
     * anomaly flags are recomputed from the earliest touched date on, with
       each station's last earlier row seeding the spike rule.
     """
+    work = new_work_dir(spark, "refresh_increment")
     parsed = staging.parse_charger_messages(staging.distinct_messages(messages)).persist()
     try:
         bad = parsed.filter(F.col("reason").isNotNull()).select(
@@ -220,6 +229,8 @@ def refresh_increment(spark: SparkSession, t: Tables, messages: DataFrame, store
         latest = staging.latest_per_event(staging.staged_rows(parsed)).withColumn(
             "event_date", F.to_date("event_timestamp")
         )
+        named = latest.where("session_id is not null").select("session_id").distinct()
+        named = _write(named, join_path(work, "named_sessions"))
         dates = sorted(r[0] for r in latest.select("event_date").distinct().collect() if r[0] is not None)
         merge_by_key(spark, store.staged, latest, staging.EVENT_KEY, "event_date", keep="last",
                      order=EVENT_ORDER_LAST)
@@ -241,30 +252,39 @@ def refresh_increment(spark: SparkSession, t: Tables, messages: DataFrame, store
     _overwrite_partitions(util, store.utilization, "slot_date")
     util_d = spark.read.parquet(store.utilization).filter(_in_dates("slot_date", dates))
     feats = spatial.spatial_demand_features(util_d, t.pairs).withColumn("slot_date", F.to_date("timestamp_15min"))
-    _overwrite_partitions(feats, store.spatial, "slot_date")
-    feats_d = spark.read.parquet(store.spatial).filter(_in_dates("slot_date", dates))
+    _overwrite_partitions(feats, store.spatial, "slot_date", dates)
+    feats_d = read_stored(spark, store.spatial).filter(_in_dates("slot_date", dates))
     fact = facts.utilization_facts(util_d.drop("slot_date"), feats_d.drop("slot_date"), stations, weather, prices)
     _overwrite_partitions(fact.withColumn("slot_date", F.to_date("timestamp_15min")), store.facts, "slot_date")
 
-    # sessions starting within a day of the touched dates
-    lo, hi = dates[0] - dt.timedelta(days=1), dates[-1] + dt.timedelta(days=1)
-    around = staged_all.filter(F.col("event_date").between(F.lit(lo), F.lit(hi + dt.timedelta(days=1))))
-    pairs = sessions.pair_sessions(around)
-    sess = sessions.session_facts(pairs, stations, weather, prices).withColumn(
+    # sessions that the new events name, from all their events
+    events_of = staged_all.drop("event_date").join(named, "session_id", "left_semi")
+    renewed = sessions.session_facts(sessions.pair_sessions(events_of), stations, weather, prices).withColumn(
         "session_date", F.to_date("session_start")
-    ).filter(F.col("session_date").between(F.lit(lo), F.lit(hi)))
-    _overwrite_partitions(sess, store.sessions, "session_date")
+    )
+    renewed = _write(renewed, join_path(work, "renewed_sessions"))
+    changed = renewed.select("session_date")
+    if _exists(spark, store.sessions):
+        before = read_stored(spark, store.sessions)
+        changed = changed.union(before.join(named, "session_id", "left_semi").select("session_date"))
+        session_dates = [r[0] for r in changed.distinct().collect()]
+        others = before.filter(_in_dates("session_date", session_dates)).join(named, "session_id", "left_anti")
+        renewed = _write(renewed.unionByName(others), join_path(work, "sessions"))
+    else:
+        session_dates = [r[0] for r in changed.distinct().collect()]
+    _overwrite_partitions(renewed, store.sessions, "session_date", session_dates or dates)
 
     # anomaly flags from the earliest touched date on
     start = dates[0]
-    all_facts = spark.read.parquet(store.facts)
+    all_facts = read_stored(spark, store.facts)
     recent = all_facts.filter(F.col("slot_date") >= F.lit(start))
     older = all_facts.filter(F.col("slot_date") < F.lit(start))
     prior = anomalies.latest_slot_rows(older, recent.columns)
     flags = anomalies.anomaly_flags(recent.unionByName(prior), stations).filter(
         F.col("detected_at") >= ntz_lit(dt.datetime.combine(start, dt.time()))
     ).withColumn("detected_date", F.to_date("detected_at"))
-    _overwrite_partitions(flags, store.flags, "detected_date")
+    flag_dates = [r[0] for r in recent.select("slot_date").distinct().collect()]
+    _overwrite_partitions(flags, store.flags, "detected_date", flag_dates)
     return dates
 
 
@@ -290,5 +310,7 @@ def incremental_refresh(
 
 
 def read_stored(spark: SparkSession, path: str, drop: Sequence[str] = ()) -> DataFrame:
+    """A stored table without the blank rows that keep its emptied partitions."""
     df = spark.read.parquet(path)
-    return df.drop(*drop)
+    own = [c for c in df.columns if c not in PARTITION_COLUMNS]
+    return df.dropna("all", subset=own).drop(*drop)

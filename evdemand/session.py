@@ -35,8 +35,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
-    # Only reached without a cluster-wide setting, i.e. in local runs and
-    # tests. One fixed folder per machine lets separate local processes reuse
+    master = spark.sparkContext.master
+    if not master.startswith("local") or master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    # Only reached in local runs and tests. One fixed folder per machine lets separate local processes reuse
     # stored models and tables, which are keyed by their inputs.
     local = _LOCAL_FALLBACK.get("dir")
     if local is None:
@@ -54,8 +56,13 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
 
 
 def stable_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder below the checkpoint root whose name depends only on ``parts``."""
-    return join_path(checkpoint_root(spark), "evdemand", *parts)
+    """A folder whose name depends only on ``parts``, so that later sessions find it.
+
+    It lies in the configured folder itself: Spark gives each session a new
+    folder below that one for its own checkpoints.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return join_path(root, "evdemand", *parts)
 
 
 def join_path(base: str, *parts: str) -> str:

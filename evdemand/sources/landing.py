@@ -19,6 +19,8 @@ WEATHER_FILE_SCHEMA = (
     "region_id string, fetched_at timestamp_ntz, timestamp timestamp_ntz, temperature_c double, "
     "precipitation_mm double, wind_speed_kmh double, cloud_cover_pct int"
 )
+#: Readings keep their microseconds; the JSON writer's own format has milliseconds.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 PRICE_FILE_SCHEMA = "zone_id string, timestamp string, price_per_kwh_usd double, is_peak_hour boolean"
 
 
@@ -38,7 +40,7 @@ def write_readings(df: DataFrame, path: str, ts_col: str, max_records_per_file:
     try:
         writer = out.repartition("year", "month", "day").write.mode("overwrite").option(
             "ignoreNullFields", "false"
-        )
+        ).option("timestampNTZFormat", TIMESTAMP_FORMAT)
         if max_records_per_file:
             writer = writer.option("maxRecordsPerFile", max_records_per_file)
         writer.partitionBy("year", "month", "day").json(path)
@@ -62,7 +64,8 @@ def land_weather_readings(readings: DataFrame, path: str) -> None:
 
 def read_landed_weather(spark: SparkSession, path: str) -> DataFrame:
     """Landed weather files read back with year, month and day from the folders."""
-    df = spark.read.schema(WEATHER_FILE_SCHEMA + ", year int, month int, day int").json(path)
+    reader = spark.read.schema(WEATHER_FILE_SCHEMA + ", year int, month int, day int")
+    df = reader.option("timestampNTZFormat", TIMESTAMP_FORMAT).json(path)
     return df.select(
         "region_id",
         "fetched_at",

@@ -44,7 +44,7 @@ def test_incremental_refresh_equals_full_rebuild(spark, small_dir):
     store = refresh.incremental_refresh(spark, small_dir)
 
     def read(path, *drop):
-        return spark.read.parquet(path).drop(*drop)
+        return refresh.read_stored(spark, path, drop)
 
     assert _same(read(store.staged, "event_date"), t.staged_events)
     assert _same(read(store.enriched, "event_date"), t.enriched_events)

@@ -16,7 +16,7 @@ T = dt.datetime
 def _readings(spark):
     # Weather readings are made up for the test.
     return spark.createDataFrame(
-        [("R1", T(2026, 7, 1, 10, 0, 2), T(2026, 7, 1, 10, 0), 20.5, 0.0, None, 3),
+        [("R1", T(2026, 7, 1, 10, 0, 2, 123456), T(2026, 7, 1, 10, 0), 20.5, 0.0, None, 3),
          ("R1", T(2026, 7, 2, 23, 59, 59), T(2026, 7, 2, 23, 45), None, 1.5, 2.0, 0),
          ("R2", T(2026, 7, 2, 0, 0, 1), T(2026, 7, 2, 0, 0), -3.0, 0.0, 0.0, None)],
         "region_id string, fetched_at timestamp_ntz, reading_timestamp timestamp_ntz, temperature_c double, "
