@@ -19,6 +19,8 @@ read.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,8 +47,9 @@ def _unescape_role(role: Column) -> Column:
 
 
 def _jump_tables(messages: DataFrame, scratch: Scratch) -> list[DataFrame]:
-    """Table k has, per message, the ancestor 2^k above it (``up``), and the
-    score sum and number of the messages below that, itself included."""
+    """Table k has the ancestor 2^k above each message (``up``), and the score
+    sum and number of the messages below that, itself included. A message whose
+    ``up`` is null has reached its root and is not in later tables."""
     known = messages.select("tree", F.col("message").alias("up"), F.lit(True).alias("known"))
     first = (messages.select("tree", "message", F.col("parent").alias("up"), F.coalesce("score", F.lit(0.0)).alias("score"))
              .join(known, ["tree", "up"], "left")
@@ -54,21 +57,26 @@ def _jump_tables(messages: DataFrame, scratch: Scratch) -> list[DataFrame]:
     tables = [scratch.keep(first, "jump_0")]
     limit = messages.count().bit_length() + 1  # only a circle still has ancestors then
     while len(tables) <= limit and not tables[-1].where("up is not null").isEmpty():
-        below = tables[-1]
-        above = below.select("tree", F.col("message").alias("up"), F.col("up").alias("top"), F.col("score").alias("s"),
+        state = _at_root(tables[:-1]).unionByName(tables[-1]) if len(tables) > 1 else tables[-1]
+        above = state.select("tree", F.col("message").alias("up"), F.col("up").alias("top"), F.col("score").alias("s"),
                              F.col("n").alias("m"))
-        further = below.join(above, ["tree", "up"], "left").select(
-            "tree", "message", F.col("top").alias("up"), (F.col("score") + F.coalesce("s", F.lit(0.0))).alias("score"),
-            (F.col("n") + F.coalesce("m", F.lit(0))).alias("n"))
+        further = tables[-1].where("up is not null").join(above, ["tree", "up"]).select(
+            "tree", "message", F.col("top").alias("up"), (F.col("score") + F.col("s")).alias("score"),
+            (F.col("n") + F.col("m")).alias("n"))
         tables.append(scratch.keep(further, f"jump_{len(tables)}"))
     return tables
 
 
+def _at_root(tables: list[DataFrame]) -> DataFrame:
+    """The messages that have reached their root, with the sums of their whole branch."""
+    return reduce(DataFrame.unionByName, [t.where("up is null") for t in tables])
+
+
 def choose_branches(messages: DataFrame, scratch: Scratch, branches: int = 1) -> DataFrame:
     """Messages of the best branches: tree, leaf, branch_score, message, above (replies up from the leaf)."""
     tables = _jump_tables(messages, scratch)
     parents = messages.select("tree", F.col("parent").alias("message")).where("message is not null").distinct()
-    leaves = (tables[-1].where("up is null").join(parents, ["tree", "message"], "left_anti")
+    leaves = (_at_root(tables).join(parents, ["tree", "message"], "left_anti")
               .withColumn("branch_score", F.col("score") / F.col("n")))
     best = Window.partitionBy("tree").orderBy(F.desc("branch_score"), F.desc("n"), "message")
     paths = scratch.keep(
