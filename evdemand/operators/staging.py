@@ -216,8 +216,7 @@ def stage_events(raw: DataFrame, value_col: str = "msg_value") -> DataFrame:
 def quarantine_messages(raw: DataFrame, value_col: str = "msg_value") -> DataFrame:
     """Distinct raw messages that cannot be staged, with the first failing rule."""
     parsed = parse_charger_messages(raw, value_col)
-    bad = parsed.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
-    return bad.dropDuplicates(["msg_partition", "msg_offset"])
+    return parsed.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS).distinct()
 
 
 # ---------------------------------------------------------------- weather
