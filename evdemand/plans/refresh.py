@@ -213,12 +213,12 @@ def refresh_increment(spark: SparkSession, t: Tables, messages: DataFrame, store
     * utilization, neighbour features and the utilization fact are
       recomputed for every date that received an event (a slot lies in its
       event's date, and neighbours share the slot);
-    * sessions named by a new event are recomputed from all their events, and
-      replace their earlier rows on whatever date those were stored;
+    * sessions are recomputed for start dates one day around those dates
+      (a kept session lasts under 24 hours), so a session id that is used again
+      days later gets a row for each use;
     * anomaly flags are recomputed from the earliest touched date on, with
       each station's last earlier row seeding the spike rule.
     """
-    work = new_work_dir(spark, "refresh_increment")
     parsed = staging.parse_charger_messages(staging.distinct_messages(messages)).persist()
     try:
         bad = parsed.filter(F.col("reason").isNotNull()).select(
@@ -229,8 +229,6 @@ def refresh_increment(spark: SparkSession, t: Tables, messages: DataFrame, store
         latest = staging.latest_per_event(staging.staged_rows(parsed)).withColumn(
             "event_date", F.to_date("event_timestamp")
         )
-        named = latest.where("session_id is not null").select("session_id").distinct()
-        named = _write(named, join_path(work, "named_sessions"))
         dates = sorted(r[0] for r in latest.select("event_date").distinct().collect() if r[0] is not None)
         merge_by_key(spark, store.staged, latest, staging.EVENT_KEY, "event_date", keep="last",
                      order=EVENT_ORDER_LAST)
@@ -257,22 +255,14 @@ def refresh_increment(spark: SparkSession, t: Tables, messages: DataFrame, store
     fact = facts.utilization_facts(util_d.drop("slot_date"), feats_d.drop("slot_date"), stations, weather, prices)
     _overwrite_partitions(fact.withColumn("slot_date", F.to_date("timestamp_15min")), store.facts, "slot_date")
 
-    # sessions that the new events name, from all their events
-    events_of = staged_all.drop("event_date").join(named, "session_id", "left_semi")
-    renewed = sessions.session_facts(sessions.pair_sessions(events_of), stations, weather, prices).withColumn(
+    # sessions starting within a day of the touched dates
+    lo, hi = dates[0] - dt.timedelta(days=1), dates[-1] + dt.timedelta(days=1)
+    around = staged_all.filter(F.col("event_date").between(F.lit(lo), F.lit(hi + dt.timedelta(days=1))))
+    pairs = sessions.pair_sessions(around)
+    sess = sessions.session_facts(pairs, stations, weather, prices).withColumn(
         "session_date", F.to_date("session_start")
-    )
-    renewed = _write(renewed, join_path(work, "renewed_sessions"))
-    changed = renewed.select("session_date")
-    if _exists(spark, store.sessions):
-        before = read_stored(spark, store.sessions)
-        changed = changed.union(before.join(named, "session_id", "left_semi").select("session_date"))
-        session_dates = [r[0] for r in changed.distinct().collect()]
-        others = before.filter(_in_dates("session_date", session_dates)).join(named, "session_id", "left_anti")
-        renewed = _write(renewed.unionByName(others), join_path(work, "sessions"))
-    else:
-        session_dates = [r[0] for r in changed.distinct().collect()]
-    _overwrite_partitions(renewed, store.sessions, "session_date", session_dates or dates)
+    ).filter(F.col("session_date").between(F.lit(lo), F.lit(hi)))
+    _overwrite_partitions(sess, store.sessions, "session_date")
 
     # anomaly flags from the earliest touched date on
     start = dates[0]
