@@ -11,12 +11,16 @@ from __future__ import annotations
 import datetime as dt
 import functools
 import operator
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evdemand.functions.columns import ntz_lit
-from evdemand.session import join_path, new_work_dir
+from evdemand.session import join_path
+
+#: Beside each table, the folder of merge results that wait to be swapped in.
+MERGES = "_merges"
 
 
 class DuplicateKeyError(ValueError):
@@ -96,12 +100,43 @@ def merge_into_table(
     merge_by_key(spark, path, updates, keys, partition_col, keep="replace")
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(conf)
-    return fs.exists(p) and fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+def _hadoop(spark: SparkSession, path: str):
+    """The path and its file system."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _hadoop(spark, path)
+    return fs.exists(p)
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table has been written to ``path`` to the end."""
+    return _exists(spark, path + "/_SUCCESS")
+
+
+def _swap_in(spark: SparkSession, path: str, merged: str, partition_col: str) -> None:
+    """Replace the partitions of the table that the stored merge result holds."""
+    rows = spark.read.parquet(merged)
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        rows.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(path)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+
+def finish_merges(spark: SparkSession, path: str, partition_col: str) -> None:
+    """Swap in merge results that an interrupted run had stored but not, or only partly, swapped in."""
+    folder, fs = _hadoop(spark, path + MERGES)
+    if not fs.exists(folder):
+        return
+    for status in fs.listStatus(folder):
+        merged = status.getPath().toString()
+        if table_exists(spark, merged) and not _exists(spark, merged + "/_SWAPPED"):
+            _swap_in(spark, path, merged, partition_col)
+            fs.create(_hadoop(spark, merged + "/_SWAPPED")[0]).close()
 
 
 def merge_by_key(
@@ -119,7 +154,9 @@ def merge_by_key(
     ``replace`` takes the update, ``last`` the greater ``order`` tuple and
     ``first`` the smaller. Only partitions (by ``partition_col``) that the
     updates touch are rewritten, through a staging folder and dynamic
-    partition overwrite. Rerunning the same merge leaves the same table.
+    partition overwrite. Rerunning the same merge leaves the same table. A swap
+    that a crash cuts short is repeated from the stored result before the next
+    merge reads the table (see :func:`finish_merges`).
     An empty update batch leaves the table as it is (and creates nothing).
     The touched partition values (dates, bounded by the batch's time span)
     become a literal filter, so only those partitions are read.
@@ -127,11 +164,12 @@ def merge_by_key(
     touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
     if not touched:
         return
-    if not _table_exists(spark, path):
+    if not table_exists(spark, path):
         rows = updates if keep == "replace" else _pick(updates, keys, keep, order)
-        rows.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+        rows.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(path)
         return
-    existing = spark.read.parquet(path)
+    finish_merges(spark, path, partition_col)
+    existing = spark.read.schema(updates.schema).parquet(path)  # an empty table has no schema of its own
     cols = existing.columns
     updates = updates.select(*cols)
     in_touched = existing.filter(_in_partitions(partition_col, touched))
@@ -139,14 +177,11 @@ def merge_by_key(
         merged = merge_upsert(in_touched, updates, keys, check=False)
     else:
         merged = _pick(in_touched.unionByName(updates), keys, keep, order)
-    staging = join_path(new_work_dir(spark, "merge"), "staged")
-    merged.select(*cols).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        spark.read.parquet(staging).select(*cols).write.mode("overwrite").partitionBy(partition_col).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    result = join_path(path + MERGES, uuid.uuid4().hex)
+    merged.select(*cols).write.partitionBy(partition_col).parquet(result)
+    _swap_in(spark, path, result, partition_col)
+    own, fs = _hadoop(spark, result)
+    fs.delete(own, True)
 
 
 def _in_partitions(col: str, values: list):

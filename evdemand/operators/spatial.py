@@ -221,3 +221,41 @@ def fill_spatial_defaults(df: DataFrame) -> DataFrame:
         else:
             cols.append(F.col(c))
     return df.select(*cols)
+
+
+def neighbor_spillover(util: DataFrame, pairs: DataFrame, saturation_threshold: float = 80.0) -> DataFrame:
+    """How often a neighbour's load rises in the slot after its focal station was saturated, and after other slots.
+
+    A slot without a row is idle and counts as 0; a slot whose load is unknown is
+    not counted, nor is the newest slot, which has no next one yet. Only pairs
+    with a saturated slot are listed, so only their stations' slots are joined.
+    """
+    slot, load = F.col("timestamp_15min"), F.col("utilization_pct")
+    newest = util.agg(F.max(slot)).first()[0]
+    own = util.where(load.isNotNull() & (slot < F.lit(newest))).select(
+        F.col("station_id").alias("focal_station_id"), slot.alias("_slot"), (load >= saturation_threshold).alias("_saturated"))
+    busy = own.where("_saturated").select("focal_station_id").distinct()
+    links = pairs.where("neighbor_capacity_kw <> 0").select("focal_station_id", "neighbor_station_id", "distance_km")
+    focal = own.join(links.join(busy, "focal_station_id", "left_semi"), "focal_station_id")
+
+    # Each row tells its slot's load, and the next load of the slot before it.
+    now = F.struct(slot.alias("_slot"), F.lit(True).alias("is_now"))
+    following = F.struct((slot - F.expr("INTERVAL 15 MINUTES")).alias("_slot"), F.lit(False).alias("is_now"))
+    told = util.select(F.col("station_id").alias("neighbor_station_id"), load.alias("_load"),
+                       F.explode(F.array(now, following)).alias("_t")).select("*", "_t.*")
+
+    def load_when(is_now: Column) -> Column:
+        return F.when(F.bool_or(is_now), F.max(F.when(is_now, F.col("_load")))).otherwise(0.0)
+
+    loads = told.groupBy("neighbor_station_id", "_slot").agg(
+        F.struct(load_when(F.col("is_now")).alias("now"), load_when(~F.col("is_now")).alias("next")).alias("_loads"))
+    both = focal.join(loads, ["neighbor_station_id", "_slot"], "left")
+    rises = F.when(F.col("_loads").isNull(), False).otherwise(F.col("_loads.next") > F.col("_loads.now"))
+    counted = both.withColumn("_rises", rises).where("_rises is not null")
+    saturated = F.col("_saturated")
+    totals = counted.groupBy("focal_station_id", "neighbor_station_id", "distance_km").agg(
+        F.count_if(saturated).alias("saturated_slots"), F.count_if(saturated & F.col("_rises")).alias("saturated_rises"),
+        F.count_if(~saturated).alias("other_slots"), F.count_if(~saturated & F.col("_rises")).alias("other_rises"))
+    return totals.where("saturated_slots > 0").withColumns({
+        "saturated_rise_rate": F.try_divide("saturated_rises", "saturated_slots"),
+        "other_rise_rate": F.try_divide("other_rises", "other_slots")})

@@ -3,6 +3,8 @@
 Each function takes a session and the folder holding ``charger_messages``,
 ``stations``, ``weather_responses``, ``grid_price_files`` and
 ``api_requests`` as Parquet, and returns the job's result as a DataFrame.
+Jobs that maintain a table take its ``warehouse`` folder too, bring the table
+there up to date and return it; without one they start a new warehouse.
 """
 
 from __future__ import annotations
@@ -13,12 +15,25 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from evdemand.functions.columns import ntz_lit
-from evdemand.operators import forecast, incremental, profiles, quality, reports, sessions, staging, utilization
+from evdemand.operators import (
+    audits,
+    forecast,
+    incremental,
+    profiles,
+    quality,
+    reports,
+    sessions,
+    spatial,
+    staging,
+    utilization,
+)
 from evdemand.plans import modeling, refresh
 from evdemand.plans.inputs import Tables
 from evdemand.plans.modeling import ModelRun
+from evdemand.plans.warehouse import Warehouse
 from evdemand.session import ensure_utc, join_path, new_work_dir
 from evdemand.sources import landing, prices
+from evdemand.sources.stations import station_violations
 from evdemand.sources.tables import table_path
 from evdemand.streaming import common, jobs
 
@@ -41,9 +56,12 @@ def quarantine_charger_messages(spark: SparkSession, data_dir: str) -> DataFrame
     return spark.read.parquet(path).select(*staging.QUARANTINE_COLUMNS)
 
 
-def load_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The station register in its declared types, values as given."""
-    return Tables(spark, data_dir).stations
+def load_stations(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The station register in its declared types, values as given. Rows that
+    break its key or coordinate rules are listed in ``station_violations``."""
+    register = Tables(spark, data_dir).stations
+    Warehouse(spark, warehouse).overwrite("station_violations", station_violations(register))
+    return register
 
 
 def normalize_weather_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,19 +79,20 @@ def stage_grid_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).staged_prices
 
 
-def dim_station(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_station(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Station dimension with constant validity columns."""
-    return Tables(spark, data_dir).dim_station
+    return Warehouse(spark, warehouse).overwrite("dim_station", Tables(spark, data_dir).dim_station)
 
 
-def dim_geography(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_geography(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Distinct geography combinations with a key."""
-    return Tables(spark, data_dir).dim_geography
+    return Warehouse(spark, warehouse).overwrite("dim_geography", Tables(spark, data_dir).dim_geography)
 
 
-def enrich_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_events(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Staged events with station, weather and price context."""
-    return Tables(spark, data_dir).enriched_events
+    rows = Tables(spark, data_dir).enriched_events
+    return Warehouse(spark, warehouse).merge("enrich_events", rows, staging.EVENT_KEY, "event_timestamp")
 
 
 def pair_session_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,19 +100,24 @@ def pair_session_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).session_pairs
 
 
-def fact_charging_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per charging session with context and estimated revenue."""
-    return Tables(spark, data_dir).session_facts
+def fact_charging_sessions(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """One row per charging session with context and estimated revenue.
 
+    An earlier start that arrives late moves a session to another date, so the
+    table is replaced as a whole rather than merged date by date.
+    """
+    return Warehouse(spark, warehouse).overwrite("fact_charging_sessions", Tables(spark, data_dir).session_facts, "session_start")
 
-def station_utilization_15min(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def station_utilization_15min(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Station load per 15-minute slot."""
-    return Tables(spark, data_dir).utilization
+    rows = Tables(spark, data_dir).utilization
+    return Warehouse(spark, warehouse).merge("station_utilization_15min", rows, ["station_id", "timestamp_15min"], "timestamp_15min")
 
 
-def station_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_pairs(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Ordered station pairs within 3 km with distance rank."""
-    return Tables(spark, data_dir).pairs
+    return Warehouse(spark, warehouse).overwrite("station_pairs", Tables(spark, data_dir).pairs)
 
 
 def spatial_demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,19 +125,21 @@ def spatial_demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).spatial_features
 
 
-def fact_station_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_station_utilization(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Utilization fact with neighbour, weather and price context."""
-    return Tables(spark, data_dir).utilization_facts
+    rows = Tables(spark, data_dir).utilization_facts
+    return Warehouse(spark, warehouse).merge("fact_station_utilization", rows, ["station_id", "timestamp_15min"], "timestamp_15min")
 
 
-def anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomaly_flags(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """One row per station slot and anomaly rule that fires."""
-    return Tables(spark, data_dir).anomaly_flags
+    rows = Tables(spark, data_dir).anomaly_flags
+    return Warehouse(spark, warehouse).merge("anomaly_flags", rows, ["anomaly_id"], "detected_at")
 
 
-def ml_training_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+def ml_training_dataset(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Model training table with lags, trailing statistics and context."""
-    return Tables(spark, data_dir).training_dataset
+    return Warehouse(spark, warehouse).overwrite("ml_training_dataset", Tables(spark, data_dir).training_dataset)
 
 
 # ------------------------------------------------------------ prices and calendar
@@ -200,10 +226,57 @@ def approx_utilization_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     return profiles.approx_utilization_quantiles(Tables(spark, data_dir).utilization_facts)
 
 
+# ------------------------------------------------------------ audits
+
+def stuck_connectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions that block a connector for 15 minutes or more without drawing power."""
+    return audits.stuck_connectors(Tables(spark, data_dir).staged_events)
+
+
+def unbilled_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions that delivered energy but never reached the session fact, with the revenue left out."""
+    t = Tables(spark, data_dir)
+    return audits.unbilled_sessions(t.staged_events, t.session_pairs, t.stations, t.staged_prices)
+
+
+def session_utilization_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metered energy against integrated power per station and day, to find meters that drift."""
+    t = Tables(spark, data_dir)
+    return audits.meter_reconciliation(t.staged_events, t.session_pairs)
+
+
+def neighbor_spillover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often neighbours of a saturated station get busier in the next slot, per station pair."""
+    t = Tables(spark, data_dir)
+    return spatial.neighbor_spillover(t.utilization, t.pairs)
+
+
+def restate_session_revenue(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Sessions whose grid price changed after they ended, with revenue before and after.
+
+    The sessions table holds revenue at the prices known when each session
+    ended; the restated rows are merged into it.
+    """
+    t = Tables(spark, data_dir)
+    store = Warehouse(spark, warehouse)
+    facts = store.overwrite("session_prices", audits.with_booked_price(
+        t.session_facts, t.stations, staging.parse_price_files(t.grid_price_files)))
+    changes = store.overwrite("revenue_restatements", audits.revenue_restatements(facts))
+    keys = ["session_id", "station_id"]
+    as_booked = facts.withColumns({
+        "price_per_kwh_usd": F.col("booked_price"),
+        "estimated_revenue": F.col("energy_kwh") * F.coalesce("booked_price", F.lit(0.0))}).drop("booked_price")
+    store.overwrite("fact_charging_sessions", as_booked, "session_start")
+    restated = facts.drop("booked_price").join(changes.select(*keys), keys, "left_semi")
+    store.merge("fact_charging_sessions", restated, keys, "session_start")
+    return changes
+
+
 # ------------------------------------------------------------ data quality
 
 def quality_tables(t: Tables) -> dict[str, DataFrame]:
-    """The tables the data tests run over, by table name."""
+    """The tables the data tests run over, by table name. Those that several tests read are stored first."""
+    stored = Warehouse(t.spark)
     return {
         "stage_charger_events": t.staged_events,
         "stage_weather": t.staged_weather,
@@ -211,9 +284,9 @@ def quality_tables(t: Tables) -> dict[str, DataFrame]:
         "dim_station": t.dim_station,
         "dim_date_time": t.dim_date_time(),
         "dim_geography": t.dim_geography,
-        "fact_charging_sessions": t.session_facts,
+        "fact_charging_sessions": stored.overwrite("fact_charging_sessions", t.session_facts),
         "fact_station_utilization": t.utilization_facts,
-        "anomaly_flags": t.anomaly_flags,
+        "anomaly_flags": stored.overwrite("anomaly_flags", t.anomaly_flags),
         "station_pairs": t.pairs,
     }
 
@@ -259,9 +332,9 @@ def raw_freshness_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_raw_freshness(t.charger_messages, dt.datetime(2026, 7, 31, 2, 0, 0), 6)
 
 
-def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_report(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """All 34 data tests with a violation count and pass flag each."""
-    return quality.quality_report(quality_tables(Tables(spark, data_dir)))
+    return Warehouse(spark, warehouse).overwrite("quality_report", quality.quality_report(quality_tables(Tables(spark, data_dir))))
 
 
 # ------------------------------------------------------------ incremental
@@ -289,14 +362,16 @@ def lookback_select(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_upsert(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Staged events before the cutoff upserted with those staged from six
     hours before the cutoff on."""
     t = Tables(spark, data_dir)
     target = staging.stage_events(_arrived_before(t, DEFAULT_CUTOFF))
     since = ntz_lit(DEFAULT_CUTOFF - dt.timedelta(hours=6))
     updates = staging.stage_events(t.charger_messages.filter(F.col("create_time") >= since))
-    return incremental.merge_upsert(target, updates, staging.EVENT_KEY)
+    store = Warehouse(spark, warehouse)
+    store.merge("stage_charger_events", target, staging.EVENT_KEY, "event_timestamp")
+    return store.merge("stage_charger_events", updates, staging.EVENT_KEY, "event_timestamp")
 
 
 # ------------------------------------------------------------ model
@@ -367,11 +442,10 @@ def price_whatif_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return modeling.price_whatif_series(ModelRun(Tables(spark, data_dir)))
 
 
-def batch_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predictions table rows with an 80% interval, version and time."""
-    return modeling.batch_predictions(
-        ModelRun(Tables(spark, data_dir)), "gbt-v1", dt.datetime(2026, 7, 31, 2, 0, 0)
-    )
+def batch_predictions(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """New rows of the predictions table, with an 80% interval, version and time."""
+    rows = modeling.batch_predictions(ModelRun(Tables(spark, data_dir)), "gbt-v1", dt.datetime(2026, 7, 31, 2, 0, 0))
+    return Warehouse(spark, warehouse).append("fact_predictions", rows)
 
 
 def feature_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
