@@ -12,6 +12,7 @@ import datetime as dt
 import functools
 import operator
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,13 +117,20 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return _exists(spark, path + "/_SUCCESS")
 
 
-def _swap_in(spark: SparkSession, path: str, merged: str, partition_col: str) -> None:
-    """Replace the partitions of the table that the stored merge result holds."""
-    rows = spark.read.parquet(merged)
+def overwrite_partitions(df: DataFrame, path: str, partition_col: str, dates: Sequence[dt.date] = ()) -> None:
+    """Replace the partitions present in ``df`` and those of ``dates``.
+
+    Overwriting can't empty a partition, so each of ``dates`` gets one row of
+    nulls besides its own, which readers leave out.
+    """
+    spark = df.sparkSession
+    if dates:
+        blank = spark.range(1).select(F.explode(F.array(*[F.lit(d) for d in dates])).alias(partition_col))
+        df = df.unionByName(blank, allowMissingColumns=True)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        rows.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(path)
+        df.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
@@ -135,7 +143,7 @@ def finish_merges(spark: SparkSession, path: str, partition_col: str) -> None:
     for status in fs.listStatus(folder):
         merged = status.getPath().toString()
         if table_exists(spark, merged) and not _exists(spark, merged + "/_SWAPPED"):
-            _swap_in(spark, path, merged, partition_col)
+            overwrite_partitions(spark.read.parquet(merged), path, partition_col)
             fs.create(_hadoop(spark, merged + "/_SWAPPED")[0]).close()
 
 
@@ -179,7 +187,7 @@ def merge_by_key(
         merged = _pick(in_touched.unionByName(updates), keys, keep, order)
     result = join_path(path + MERGES, uuid.uuid4().hex)
     merged.select(*cols).write.partitionBy(partition_col).parquet(result)
-    _swap_in(spark, path, result, partition_col)
+    overwrite_partitions(spark.read.parquet(result), path, partition_col)
     own, fs = _hadoop(spark, result)
     fs.delete(own, True)
 

@@ -27,6 +27,7 @@ from evdemand.operators import (
     staging,
     utilization,
 )
+from evdemand.operators.enrichment import ENRICHED_EVENT_COLUMNS
 from evdemand.plans import modeling, refresh
 from evdemand.plans.inputs import Tables
 from evdemand.plans.modeling import ModelRun
@@ -524,6 +525,19 @@ def stream_stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(staged).select(*staging.STAGED_EVENT_COLUMNS)
 
 
+def stream_enrich_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched events maintained continuously; late weather and prices are attached to events already there."""
+    t = Tables(spark, data_dir)
+    root = new_work_dir(spark, "stream_enrich_events")
+    tables = jobs.EnrichedTables(root)
+    jobs.enrichment_stream(
+        common.charger_message_files(spark, _source_glob(data_dir, "charger_messages")),
+        common.weather_response_files(spark, _source_glob(data_dir, "weather_responses")),
+        common.price_file_rows(spark, _source_glob(data_dir, "grid_price_files")),
+        t.stations, tables, join_path(root, "checkpoint"))
+    return spark.read.parquet(tables.enriched).select(*ENRICHED_EVENT_COLUMNS)
+
+
 def stream_stage_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weather responses staged continuously (latest fetch per slot wins)."""
     ensure_utc(spark)

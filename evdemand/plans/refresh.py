@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from evdemand.functions.columns import ntz_lit
 from evdemand.operators import anomalies, dimensions, facts, quality, sessions, spatial, staging, utilization
 from evdemand.operators.enrichment import enrich_events
-from evdemand.operators.incremental import merge_by_key
+from evdemand.operators.incremental import merge_by_key, overwrite_partitions
 from evdemand.plans.inputs import Tables
+from evdemand.plans.warehouse import Warehouse
 from evdemand.session import join_path, new_work_dir
 
 PARTITION_COLUMNS = ("event_date", "slot_date", "session_date", "detected_date")
@@ -31,31 +32,13 @@ class QualityGateFailed(RuntimeError):
 
 
 def _write(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+    if partition_by:  # one file or a few for each date, however many tasks there are
+        df.hint("rebalance", partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
-def _overwrite_partitions(df: DataFrame, path: str, partition_col: str, dates: Sequence[dt.date] = ()) -> None:
-    """Replace the partitions present in ``df`` and those of ``dates``.
-
-    Overwriting can't empty a partition, so each of ``dates`` gets one row of
-    nulls besides its own, which :func:`read_stored` leaves out.
-    """
-    spark = df.sparkSession
-    if dates:
-        blank = spark.range(1).select(F.explode(F.array(*[F.lit(d) for d in dates])).alias(partition_col))
-        df = df.unionByName(blank, allowMissingColumns=True)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(partition_col).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-
-
 # ------------------------------------------------------------------ staging job
 
 def stage_telemetry(t: Tables, root: str) -> tuple[DataFrame, DataFrame]:
@@ -64,9 +47,14 @@ def stage_telemetry(t: Tables, root: str) -> tuple[DataFrame, DataFrame]:
     events to ``stage_charger_events`` (by event date). Returns both tables
     read back, without the partition columns."""
     spark = t.spark
-    quarantine = t.quarantine.withColumn("create_date", F.to_date("create_time"))
-    _write(quarantine, join_path(root, "quarantine_charger_messages"), "create_date")
-    events = t.staged_events.withColumn("event_date", F.to_date("event_timestamp"))
+    parsed = staging.parse_charger_messages(t.charger_messages)
+    # Parsed once for both tables; the text is only needed of messages that can't be staged.
+    text = F.when(F.col("reason").isNotNull(), F.col("raw_value"))
+    parsed = Warehouse(spark).overwrite("parsed_messages", parsed.withColumn("raw_value", text))
+    quarantine = parsed.where("reason is not null").select(*staging.QUARANTINE_COLUMNS).distinct()
+    _write(quarantine.withColumn("create_date", F.to_date("create_time")), join_path(root, "quarantine_charger_messages"),
+           "create_date")
+    events = staging.latest_per_event(staging.staged_rows(parsed)).withColumn("event_date", F.to_date("event_timestamp"))
     _write(events, join_path(root, "stage_charger_events"), "event_date")
     return (
         spark.read.parquet(join_path(root, "stage_charger_events")).select(*staging.STAGED_EVENT_COLUMNS),
@@ -245,15 +233,15 @@ def refresh_increment(spark: SparkSession, t: Tables, messages: DataFrame, store
     enriched = enrich_events(touched.drop("event_date"), stations, weather, prices).withColumn(
         "event_date", F.to_date("event_timestamp")
     )
-    _overwrite_partitions(enriched, store.enriched, "event_date")
+    overwrite_partitions(enriched, store.enriched, "event_date")
     util = utilization.station_utilization(touched, stations).withColumn("slot_date", F.to_date("timestamp_15min"))
-    _overwrite_partitions(util, store.utilization, "slot_date")
+    overwrite_partitions(util, store.utilization, "slot_date")
     util_d = spark.read.parquet(store.utilization).filter(_in_dates("slot_date", dates))
     feats = spatial.spatial_demand_features(util_d, t.pairs).withColumn("slot_date", F.to_date("timestamp_15min"))
-    _overwrite_partitions(feats, store.spatial, "slot_date", dates)
+    overwrite_partitions(feats, store.spatial, "slot_date", dates)
     feats_d = read_stored(spark, store.spatial).filter(_in_dates("slot_date", dates))
     fact = facts.utilization_facts(util_d.drop("slot_date"), feats_d.drop("slot_date"), stations, weather, prices)
-    _overwrite_partitions(fact.withColumn("slot_date", F.to_date("timestamp_15min")), store.facts, "slot_date")
+    overwrite_partitions(fact.withColumn("slot_date", F.to_date("timestamp_15min")), store.facts, "slot_date")
 
     # sessions starting within a day of the touched dates
     lo, hi = dates[0] - dt.timedelta(days=1), dates[-1] + dt.timedelta(days=1)
@@ -262,7 +250,7 @@ def refresh_increment(spark: SparkSession, t: Tables, messages: DataFrame, store
     sess = sessions.session_facts(pairs, stations, weather, prices).withColumn(
         "session_date", F.to_date("session_start")
     ).filter(F.col("session_date").between(F.lit(lo), F.lit(hi)))
-    _overwrite_partitions(sess, store.sessions, "session_date")
+    overwrite_partitions(sess, store.sessions, "session_date")
 
     # anomaly flags from the earliest touched date on
     start = dates[0]
@@ -274,7 +262,7 @@ def refresh_increment(spark: SparkSession, t: Tables, messages: DataFrame, store
         F.col("detected_at") >= ntz_lit(dt.datetime.combine(start, dt.time()))
     ).withColumn("detected_date", F.to_date("detected_at"))
     flag_dates = [r[0] for r in recent.select("slot_date").distinct().collect()]
-    _overwrite_partitions(flags, store.flags, "detected_date", flag_dates)
+    overwrite_partitions(flags, store.flags, "detected_date", flag_dates)
     return dates
 
 

@@ -3,12 +3,12 @@
 import datetime as dt
 
 import pytest
-from tests.conftest import rows
-from tests.helpers import staged_event, station, stations_df
 
 from evdemand.operators import audits, incremental, spatial
 from evdemand.operators.sessions import pair_sessions
 from evdemand.plans.warehouse import Warehouse
+from tests.conftest import rows
+from tests.helpers import staged_event, station, stations_df
 
 START, BEAT, END = "SESSION_START", "HEARTBEAT", "SESSION_END"
 
@@ -91,14 +91,14 @@ def test_merged_table_is_kept_up_to_date(spark):
 def test_interrupted_swap_is_repeated(spark, monkeypatch):
     store = Warehouse(spark)
     store.merge("x", _table(spark, ("a", at(1), 1), ("b", at(2), 1)), ["k", "t"], "t")
-    swap = incremental._swap_in
+    swap = incremental.overwrite_partitions
 
     def crash(*args):
         raise RuntimeError("made-up crash before the swap")
 
-    monkeypatch.setattr(incremental, "_swap_in", crash)
+    monkeypatch.setattr(incremental, "overwrite_partitions", crash)
     with pytest.raises(RuntimeError):
         store.merge("x", _table(spark, ("a", at(1), 2)), ["k", "t"], "t")
-    monkeypatch.setattr(incremental, "_swap_in", swap)
+    monkeypatch.setattr(incremental, "overwrite_partitions", swap)
     after = store.merge("x", _table(spark, ("b", at(2), 5)), ["k", "t"], "t")
     assert rows(after, "k", "v") == [("a", 2), ("b", 5)]
