@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evdemand.functions.columns import epoch_micros, floor_minutes
-from evdemand.operators.joins import sized_broadcast
 from evdemand.operators.sessions import first_pair_per_session
 
 SESSION_KEY = ["station_id", "session_id"]
@@ -69,9 +68,9 @@ def unbilled_sessions(events: DataFrame, pairs: DataFrame, stations: DataFrame,
     missing = seen.join(pairs.select(*SESSION_KEY), SESSION_KEY, "left_anti")
     zones = stations.select("station_id", F.col("utility_zone").alias("zone_id"))
     slots = prices.select("zone_id", F.col("pricing_timestamp").alias("_slot"), "price_per_kwh_usd")
-    priced = (missing.join(sized_broadcast(zones), "station_id", "left")
+    priced = (missing.join(zones, "station_id", "left")
               .withColumn("_slot", floor_minutes("first_event", 5))
-              .join(sized_broadcast(slots), ["zone_id", "_slot"], "left"))
+              .join(slots, ["zone_id", "_slot"], "left"))
     reason = F.when(~F.col("_started"), "no_start").when(~F.col("_ended"), "no_end").otherwise("bad_duration")
     return priced.select(
         "session_id", "station_id", reason.alias("reason"), "first_event", "last_event", "energy_kwh", "price_per_kwh_usd",
@@ -112,7 +111,7 @@ def with_booked_price(facts: DataFrame, stations: DataFrame, price_readings: Dat
     zones = stations.select("station_id", F.col("utility_zone").alias("zone_id"))
     slots = facts.select(*SESSION_KEY, "session_end", floor_minutes("session_start", 5).alias("pricing_timestamp"))
     landed = price_readings.select("zone_id", "pricing_timestamp", "landed_at", F.col("price_per_kwh_usd").alias("_price"))
-    booked = (slots.join(sized_broadcast(zones), "station_id").join(landed, ["zone_id", "pricing_timestamp"])
+    booked = (slots.join(zones, "station_id").join(landed, ["zone_id", "pricing_timestamp"])
               .where("landed_at <= session_end").groupBy(*SESSION_KEY)
               .agg(F.max_by("_price", F.struct("landed_at", "_price")).alias("booked_price")))
     return facts.join(booked, SESSION_KEY, "left")

@@ -2,9 +2,11 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from evdemand.operators import forecast, staging
+from evdemand.operators.spatial import SPATIAL_FEATURES
 from evdemand.plans import modeling, queries, refresh
 from evdemand.plans.inputs import Tables
 from evdemand.operators.forecast import BoostingParams
@@ -89,3 +91,54 @@ def test_model_mechanics(spark, small_dir):
     assert chk.count() == 50
     assert chk.filter(F.abs(F.col("total") - F.col("predicted")) > 1e-6).count() == 0
     assert top.count() == 5
+
+
+@pytest.fixture(scope="module")
+def small_run(spark, small_dir):
+    return modeling.ModelRun(Tables(spark, small_dir), params=BoostingParams(max_iter=8, patience=4))
+
+
+def test_prediction_requests_of_a_station_get_one_answer(small_run):
+    requests = small_run.tables.api_requests
+    got = modeling.predict_requests(small_run, requests)
+    known = requests.where("endpoint = 'predict'").join(small_run.recent.select("station_id").distinct(), "station_id", "left_semi")
+    assert got.count() == known.select("request_id").distinct().count() > 0
+    per_station = got.groupBy("station_id").agg(F.count_distinct("predictions", "avg_predicted_utilization").alias("n"))
+    assert per_station.where("n <> 1").count() == 0
+    assert got.where("n_rows <> size(predictions) or n_rows > 96").count() == 0
+
+
+def test_whatif_at_the_own_price_changes_nothing(spark, small_run):
+    station = small_run.recent.groupBy("station_id").agg(F.max("price_per_kwh_usd").alias("p")).orderBy("station_id").first()
+    same_price = small_run.recent.withColumn("price_per_kwh_usd", F.lit(station["p"]))
+    run = modeling.ModelRun(small_run.tables, params=small_run.params)
+    run.recent = same_price
+    asks = spark.createDataFrame([(1, "simulate", station["station_id"], station["p"]), (2, "simulate", station["station_id"], 9.0),
+                                  (3, "simulate", station["station_id"], 9.0), (4, "simulate", "unknown", 0.3)],
+                                 "request_id long, endpoint string, station_id string, proposed_price double")
+    got = {r["request_id"]: r for r in modeling.price_whatif_requests(run, asks).collect()}
+    assert set(got) == {1, 2, 3} and got[1]["change_pct_points"] == 0
+    assert got[2]["proposed_avg_utilization"] == got[3]["proposed_avg_utilization"]
+
+
+def test_whatif_series_keeps_one_baseline_per_slot(small_run):
+    got = modeling.price_whatif_series(small_run, prices=[0.1, 0.25])
+    assert got.count() == 2 * small_run.training_table.count()
+    slots = got.groupBy("station_id", "timestamp_15min").agg(F.count_distinct("baseline_prediction").alias("n"))
+    assert slots.where("n <> 1").count() == 0
+
+
+def test_prediction_interval_covers_most_of_the_test_rows(small_run):
+    got = modeling.batch_predictions(small_run, "v1", dt.datetime(2026, 7, 31))
+    width = F.round(F.col("prediction_upper_80") - F.col("prediction_lower_80"), 6)
+    assert got.select(width).distinct().count() == 1
+    low, high = forecast.residual_interval(small_run.scored_test).select("resid_lo", "resid_hi").first()
+    inside = small_run.scored_test.agg(F.avg((F.col("actual") - F.col("predicted")).between(low, high).cast("int"))).first()[0]
+    assert 0.75 <= inside <= 0.85
+
+
+def test_model_without_neighbour_features_never_reads_them(small_run):
+    run = modeling.ModelRun(small_run.tables, "no_spatial", small_run.params)
+    changed = run.test_rows.withColumns({c: F.lit(50.0) for c in SPATIAL_FEATURES})
+    a, b = (run.scored(df).agg(F.sum("prediction")).first()[0] for df in (run.test_rows, changed))
+    assert abs(a - b) < 1e-6 * abs(a)

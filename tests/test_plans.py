@@ -1,6 +1,5 @@
 """Physical-plan checks: the shapes that must hold at scale."""
 
-from evdemand.plans import queries
 from evdemand.plans.inputs import Tables
 
 
@@ -10,7 +9,7 @@ def _plan(df):
 
 
 def test_station_pairs_use_an_equi_join(spark, small_dir):
-    plan = _plan(queries.station_pairs(spark, small_dir))
+    plan = _plan(Tables(spark, small_dir).pairs)
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
 
