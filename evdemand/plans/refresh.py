@@ -182,7 +182,7 @@ class IncrementalTables:
 
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
+    p = jvm.org.apache.hadoop.fs.Path(path)  # overwriting partitions leaves no _SUCCESS file
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
@@ -201,12 +201,12 @@ def refresh_increment(spark: SparkSession, t: Tables, messages: DataFrame, store
     * utilization, neighbour features and the utilization fact are
       recomputed for every date that received an event (a slot lies in its
       event's date, and neighbours share the slot);
-    * sessions are recomputed for start dates one day around those dates
-      (a kept session lasts under 24 hours), so a session id that is used again
-      days later gets a row for each use;
+    * sessions named by a new event are recomputed from all their events, and
+      replace their earlier rows on whatever date those were stored;
     * anomaly flags are recomputed from the earliest touched date on, with
       each station's last earlier row seeding the spike rule.
     """
+    work = Warehouse(spark)
     parsed = staging.parse_charger_messages(staging.distinct_messages(messages)).persist()
     try:
         bad = parsed.filter(F.col("reason").isNotNull()).select(
@@ -217,6 +217,7 @@ def refresh_increment(spark: SparkSession, t: Tables, messages: DataFrame, store
         latest = staging.latest_per_event(staging.staged_rows(parsed)).withColumn(
             "event_date", F.to_date("event_timestamp")
         )
+        named = work.overwrite("named_sessions", latest.where("session_id is not null").select("session_id").distinct())
         dates = sorted(r[0] for r in latest.select("event_date").distinct().collect() if r[0] is not None)
         merge_by_key(spark, store.staged, latest, staging.EVENT_KEY, "event_date", keep="last",
                      order=EVENT_ORDER_LAST)
@@ -243,14 +244,19 @@ def refresh_increment(spark: SparkSession, t: Tables, messages: DataFrame, store
     fact = facts.utilization_facts(util_d.drop("slot_date"), feats_d.drop("slot_date"), stations, weather, prices)
     overwrite_partitions(fact.withColumn("slot_date", F.to_date("timestamp_15min")), store.facts, "slot_date")
 
-    # sessions starting within a day of the touched dates
-    lo, hi = dates[0] - dt.timedelta(days=1), dates[-1] + dt.timedelta(days=1)
-    around = staged_all.filter(F.col("event_date").between(F.lit(lo), F.lit(hi + dt.timedelta(days=1))))
-    pairs = sessions.pair_sessions(around)
-    sess = sessions.session_facts(pairs, stations, weather, prices).withColumn(
-        "session_date", F.to_date("session_start")
-    ).filter(F.col("session_date").between(F.lit(lo), F.lit(hi)))
-    overwrite_partitions(sess, store.sessions, "session_date")
+    # sessions that the new events name, from all their events, beside the others of the dates they are or were on
+    events = staged_all.drop("event_date").join(named, "session_id", "left_semi")
+    rows = work.overwrite("sessions", sessions.session_facts(
+        sessions.pair_sessions(events), stations, weather, prices).withColumn("session_date", F.to_date("session_start")))
+    changed = rows.select("session_date")
+    if _exists(spark, store.sessions):
+        before = read_stored(spark, store.sessions)
+        changed = changed.union(before.join(named, "session_id", "left_semi").select("session_date"))
+    session_dates = [r[0] for r in changed.distinct().collect()]
+    if _exists(spark, store.sessions):
+        others = before.filter(_in_dates("session_date", session_dates)).join(named, "session_id", "left_anti")
+        rows = work.overwrite("all_sessions", rows.unionByName(others))
+    overwrite_partitions(rows, store.sessions, "session_date", session_dates or dates)
 
     # anomaly flags from the earliest touched date on
     start = dates[0]

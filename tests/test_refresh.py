@@ -28,7 +28,7 @@ def _assert_same(a, b):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_vanished_flag_and_no_neighbours(spark):
+def test_reused_session_vanished_flag_and_no_neighbours(spark):
     late = dt.datetime(2026, 7, 12)
     folder = _folder(spark, [
         message(1, "SESSION_START", "S1", "2026-07-01T10:00:00Z", "sess-a", power=90.0),
@@ -41,7 +41,7 @@ def test_vanished_flag_and_no_neighbours(spark):
         message(6, "HEARTBEAT", "S2", "2026-07-02T09:00:00Z", "sess-b", power=8.0, create_time=late)])
     store = refresh.incremental_refresh(spark, folder, cutoffs=(dt.datetime(2026, 7, 5), dt.datetime(2026, 7, 11)))
     t = Tables(spark, folder)
-    for path, whole in {store.flags: t.anomaly_flags, store.facts: t.utilization_facts,
+    for path, whole in {store.sessions: t.session_facts, store.flags: t.anomaly_flags, store.facts: t.utilization_facts,
                         store.spatial: t.spatial_features}.items():
         _assert_same(refresh.read_stored(spark, path, refresh.PARTITION_COLUMNS), whole)
 
