@@ -5,12 +5,14 @@ text. A window of a text that gets shorter with the toxic dictionary than with
 the ordinary one speaks of toxicity. The windows are single words: insults are
 few among many ordinary words, and a word's two lengths need computing only
 once per task, however often it occurs. A document's score comes from how many
-of its windows pass a threshold, calibrated on labelled documents that the
-dictionaries have not seen.
+of its windows get shorter by one byte, by two and so on, weighted on labelled
+documents that the dictionaries have not seen.
 
-Most of what toxic documents say is ordinary. So the toxic dictionary is
-trained on their words that hold a telling piece of text: one that toxic
-documents have significantly more often.
+Most of what toxic documents say is ordinary. So the toxic dictionary holds the
+telling pieces of their words, those that make up a much larger share of toxic
+than of ordinary text, and the ordinary dictionary the words without any. What
+counts is how often a piece occurs where it occurs at all, so the insults of a
+language with few documents are found like those of a common one.
 
 Defined results: null and empty texts have no window and get the score of a
 document without toxic windows; repeated rows are scored alike; without both
@@ -44,6 +46,10 @@ _BREAK = re.compile(rb"[^0-9a-z\x80-\xff]+")
 #: Text after every window that both dictionaries hold: a compressor looks for no match in the last few bytes.
 _FRAME = b"0123456789abcdefghijklmnopqrstuvwxyz:"
 _PIECE = 6
+#: Windows that get shorter by more bytes count like those of this gain.
+MAX_GAIN = 7
+#: Size up to which the toxic dictionary holds all telling text; above, one is trained on it.
+TOXIC_BYTES = 32_768
 
 
 def _words(text: str | None) -> list[bytes]:
@@ -61,16 +67,51 @@ def _gain(word: bytes, ordinary: zstandard.ZstdCompressor, toxic: zstandard.Zstd
     return len(ordinary.compress(window)) - len(toxic.compress(window))
 
 
-def telling_pieces(toxic: list[list[bytes]], ordinary: list[list[bytes]], min_deviation: float = 8.0) -> set[bytes]:
-    """Pieces of words that many more toxic than ordinary documents hold, in standard deviations."""
-    have, lack = (Counter(p for words in side for p in {p for w in set(words) for p in _pieces(w)}) for side in (toxic, ordinary))
-    n, m = len(toxic), len(ordinary)
-
-    def deviation(piece: bytes) -> float:
-        share = (have[piece] + lack[piece]) / (n + m)
-        return (have[piece] / n - lack[piece] / m) / np.sqrt(max(share * (1 - share), 1e-12) * (1 / n + 1 / m))
-
-    return {p for p, count in have.items() if count >= 3 and deviation(p) > min_deviation}
+def _piece_counts(words: Counter[bytes]) -> Counter[bytes]:
+    counts: Counter[bytes] = Counter()
+    for word, n in words.items():
+        for piece in set(_pieces(word)):
+            counts[piece] += n
+    return counts
+
+
+def telling_pieces(toxic: list[Counter[bytes]], ordinary: Counter[bytes], min_ratio: float = 4.0,
+                   prior: float = 3.0) -> set[bytes]:
+    """Pieces that toxic text has ``min_ratio`` times as often as ordinary text of equal length.
+
+    ``toxic`` has the words of each document, ``ordinary`` those of all. Both
+    sides start at ``prior`` occurrences, so that a few by chance tell nothing;
+    a single document's own words don't either.
+    """
+    have: Counter[bytes] = Counter()
+    documents: Counter[bytes] = Counter()
+    for words in toxic:
+        counts = _piece_counts(words)
+        have.update(counts)
+        documents.update(counts.keys())
+    lack = _piece_counts(ordinary)
+    scale = sum(w.total() for w in toxic) / max(1, ordinary.total())
+    return {p for p, n in have.items() if documents[p] > 1 and n + prior >= min_ratio * (scale * lack[p] + prior)}
+
+
+def telling_parts(words: Counter[bytes], telling: set[bytes]) -> list[bytes]:
+    """Text of the words from their first telling piece to their last, the most frequent at the end.
+
+    A part goes on for as long as half of its occurrences go on alike: the
+    longer a match is, the more bytes it saves.
+    """
+    found: list[tuple[bytes, bytes]] = []
+    counts: Counter[bytes] = Counter()
+    for word, n in words.items():
+        at = [k for k, piece in enumerate(_pieces(word)) if piece in telling]
+        if at:
+            text, end = (b" " + word + b" ")[at[0]:], at[-1] - at[0] + _PIECE
+            found.append((text[:end], text))
+            for k in range(end, max(end, len(text)) + 1):
+                counts[text[:k]] += n
+    parts = {max((text[:k] for k in range(len(part), len(text) + 1) if 2 * counts[text[:k]] >= counts[part]), key=len)
+             for part, text in found}
+    return sorted(parts, key=lambda part: (counts[part], part))
 
 
 def _dictionary(size: int, samples: list[bytes]) -> bytes:
@@ -83,12 +124,12 @@ def _dictionary(size: int, samples: list[bytes]) -> bytes:
 
 @dataclass
 class CompressionModel:
-    """The two dictionaries, the windows' threshold and the document score's weights."""
+    """The two dictionaries, the gain that makes a window toxic and the document score's weights."""
 
     toxic: bytes
     ordinary: bytes
     threshold: int = 3
-    weights: np.ndarray = field(default_factory=lambda: np.array([0.0, 0.0, -30.0]))
+    weights: np.ndarray = field(default_factory=lambda: np.array([0.0] * 2 * MAX_GAIN + [-30.0]))
 
     def compressors(self) -> list[zstandard.ZstdCompressor]:
         options = zstandard.ZstdCompressionParameters.from_level(
@@ -97,24 +138,32 @@ class CompressionModel:
         return [zstandard.ZstdCompressor(compression_params=options, dict_data=zstandard.ZstdCompressionDict(
             content + _FRAME, dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for content in (self.ordinary, self.toxic)]
 
-    def gains(self, texts: list[list[bytes]]) -> list[np.ndarray]:
-        """Per text and word, how many bytes shorter the toxic dictionary makes it."""
+    def counts(self, texts: list[list[bytes]]) -> np.ndarray:
+        """Per text, how many words the toxic dictionary makes shorter by 0, 1, ... bytes at least."""
         ordinary, toxic = self.compressors()
         known: dict[bytes, int] = {}
-        result = []
-        for words in texts:
-            for w in words:
-                if w not in known:
-                    known[w] = _gain(w, ordinary, toxic)
-            result.append(np.array([known[w] for w in words], np.int64))
-        return result
+        return np.array([_gain_counts(words, known, ordinary, toxic) for words in texts]).reshape(-1, MAX_GAIN + 1)
+
+    def scores(self, counts: np.ndarray) -> np.ndarray:
+        return logistic(np.column_stack([_document_features(counts), np.ones(len(counts))]) @ self.weights)
+
 
-    def scores(self, counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        return logistic(np.column_stack([*_document_features(counts, sizes), np.ones(len(counts))]) @ self.weights)
+def _gain_counts(words: list[bytes], known: dict[bytes, int], ordinary: zstandard.ZstdCompressor,
+                 toxic: zstandard.ZstdCompressor) -> np.ndarray:
+    for w in words:
+        if w not in known:
+            known[w] = min(MAX_GAIN, max(0, _gain(w, ordinary, toxic)))
+    gains = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
+    return np.bincount(gains, minlength=MAX_GAIN + 1)[::-1].cumsum()[::-1]
 
 
-def _document_features(counts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.log1p(counts), np.log1p(200.0 * counts / (sizes + 20.0))
+def _document_features(counts: np.ndarray) -> np.ndarray:
+    """Number and share of the words of every gain."""
+    return np.hstack([np.log1p(counts[:, 1:]), np.log1p(200.0 * counts[:, 1:] / (counts[:, :1] + 20.0))])
+
+
+def _log_loss(p: np.ndarray, y: np.ndarray) -> float:
+    return -float(np.mean(np.log(np.clip(np.where(y, p, 1 - p), 1e-9, 1))))
 
 
 def train_model(texts: list[str], labels: list[int]) -> CompressionModel:
@@ -124,21 +173,25 @@ def train_model(texts: list[str], labels: list[int]) -> CompressionModel:
     learn = [[w for w, t, r in zip(words, toxic, rest, strict=True) if t == kind and not r] for kind in (True, False)]
     if not all(learn) or not rest.any():
         share = float(np.clip(toxic.mean(), 1e-6, 1 - 1e-6)) if len(toxic) else 1e-6
-        return CompressionModel(b"-", b"-", 99, np.array([0.0, 0.0, np.log(share / (1 - share))]))
-    telling = telling_pieces(*learn)
-    toxic_text = [b" " + b" ".join(own) + b" " for words_ in learn[0]
-                  if (own := [w for w in words_ if not telling.isdisjoint(_pieces(w))])]
-    ordinary_text = [b" " + b" ".join(w) + b" " for w in learn[1] if w]
-    model = CompressionModel(_dictionary(2048, toxic_text) if toxic_text else b"-", _dictionary(16384, ordinary_text))
-
-    gains = model.gains([w for w, r in zip(words, rest, strict=True) if r])
-    sizes, y, best = np.array([len(g) for g in gains]), toxic[rest], np.inf
-    for threshold in range(1, 8):
-        counts = np.array([(g >= threshold).sum() for g in gains])
-        weights = fit_logistic(np.column_stack(_document_features(counts, sizes)), y)
-        p = np.clip(CompressionModel(b"", b"", threshold, weights).scores(counts, sizes), 1e-9, 1 - 1e-9)
-        if (loss := -np.mean(np.where(y, np.log(p), np.log(1 - p)))) < best:
-            best, model.threshold, model.weights = loss, threshold, weights
+        return CompressionModel(b"-", b"-", 99, np.array([0.0] * 2 * MAX_GAIN + [np.log(share / (1 - share))]))
+    in_toxic, in_ordinary = [Counter(w) for w in learn[0]], Counter(w for words_ in learn[1] for w in words_)
+    telling = telling_pieces(in_toxic, in_ordinary)
+    by_count = telling_parts(Counter(w for words_ in learn[0] for w in words_), telling)
+    usual = {w for w in in_ordinary if telling.isdisjoint(_pieces(w))}
+    ordinary_text = [b" " + b" ".join(w for w in words_ if w in usual) + b" " for words_ in learn[1] if words_]
+    toxic_text = b"".join(by_count)
+    model = CompressionModel(
+        (toxic_text if len(toxic_text) <= TOXIC_BYTES else _dictionary(TOXIC_BYTES, by_count)) or b"-",
+        _dictionary(16384, ordinary_text))
+
+    counts, y = model.counts([w for w, r in zip(words, rest, strict=True) if r]), toxic[rest]
+    features = _document_features(counts)
+    model.weights = fit_logistic(features, y)
+    losses = []
+    for k in range(MAX_GAIN):
+        alone = features[:, [k, k + MAX_GAIN]]
+        losses.append(_log_loss(logistic(np.column_stack([alone, np.ones(len(y))]) @ fit_logistic(alone, y)), y))
+    model.threshold = 1 + int(np.argmin(losses))
     return model
 
 
@@ -147,20 +200,17 @@ def score_toxicity(docs: DataFrame, model: CompressionModel, id_col: str = "doc_
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ordinary, toxic = model.compressors()
-        known: dict[bytes, bool] = {}
+        known: dict[bytes, int] = {}
         for batch in batches:
             for part in text_slices(batch):
-                counts, sizes = np.zeros(part.num_rows), np.zeros(part.num_rows)
+                counts = np.zeros((part.num_rows, MAX_GAIN + 1), np.int64)
                 for k, text in enumerate(part.column(0).to_pylist()):
-                    words = _words(text)
-                    for w in words:
-                        if w not in known:
-                            known[w] = _gain(w, ordinary, toxic) >= model.threshold
-                    counts[k], sizes[k] = sum(map(known.__getitem__, words)), len(words)
+                    counts[k] = _gain_counts(_words(text), known, ordinary, toxic)
                 if len(known) > 500_000:  # lengths of words can be found anew; memory is bounded
                     known.clear()
-                yield pa.record_batch([part.column(1), pa.array(counts.astype(np.int64)),
-                                       pa.array(model.scores(counts, sizes))], ["id", "n_toxic_windows", "score"])
+                windows = counts[:, model.threshold] if model.threshold <= MAX_GAIN else np.zeros(len(counts), np.int64)
+                yield pa.record_batch([part.column(1), pa.array(windows), pa.array(model.scores(counts))],
+                                      ["id", "n_toxic_windows", "score"])
 
     rows = docs.select(column(text_col).alias("text"), column(id_col).alias("id"))
     kind = rows.schema["id"].dataType.simpleString()

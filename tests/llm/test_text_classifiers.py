@@ -32,6 +32,27 @@ def test_toxic_texts_score_higher(spark):
     assert right > 0.95 and scored[900] == scored[901] < 0.3
 
 
+def test_toxic_words_of_a_rare_language_count(spark):
+    """Few labels, and one text in eight is of another language, whose insults are a word start of its own."""
+    rng = random.Random(6)
+
+    def text(rare, toxic):
+        if not rare:
+            return made_up(rng, toxic)
+        words = ["".join(rng.choice(["ñu", "zé", "osk", "ypt", "wra"]) for _ in range(3)) for _ in range(60)]
+        for k in range(0, 60, 6 if toxic else 60):
+            words[k] = "grufmol" + words[k][:4]  # made up; ordinary texts have it too, but once
+        return " ".join(words)
+
+    kinds = [(i % 8 == 0, int(i // 8 % 4 == 0 if i % 8 == 0 else i % 5 == 0)) for i in range(480)]
+    model = toxicity.train_model([text(*k) for k in kinds[:240]], [y for _, y in kinds[:240]])
+    docs = spark.createDataFrame([(i, text(*k)) for i, k in enumerate(kinds[240:])], "doc_id long, text string")
+    scores = [r.score for r in toxicity.score_toxicity(docs, model).orderBy("doc_id").collect()]
+    for rare in (True, False):
+        toxic, ordinary = ([s for s, k in zip(scores, kinds[240:], strict=True) if k == (rare, y)] for y in (1, 0))
+        assert np.mean([a > b for a in toxic for b in ordinary]) > 0.95
+
+
 def test_toxicity_without_labels(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     model = toxicity.fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"), Scratch(spark, "test"))
