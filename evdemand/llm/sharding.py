@@ -1,10 +1,12 @@
 """Sharding that keeps linked documents together: balanced label propagation.
 
-Documents start in shards dealt by a hash of their id. In each round every
-group of linked documents looks up where most of its members are, and members
-elsewhere ask to move there; a shard takes no more than its quota of movers.
-A last step makes the sizes exactly even: rows above a shard's quota, first
-those without links, fill the places that other shards have left.
+Documents start in shards dealt by a hash of their id. Groups of over a quarter
+of a shard are few: each is placed whole where it fits, and split over as few
+shards as possible where none has the room. In each round every smaller group
+of linked documents looks up where most of its members are, and members
+elsewhere ask to move there; a shard takes no more than it has room for besides
+its linked rows. A last step makes the sizes exactly even: rows above a shard's
+quota, first those without links, fill the places that other shards have left.
 
 Defined results: shards differ by one row at most; rows get slots without
 gaps, from 0, in every shard; a document with a null group has no links; rows
@@ -26,36 +28,74 @@ from evdemand.sources.tables import read_table
 RANKED_TOGETHER = 100_000
 
 
-def propagate_labels(members: DataFrame, scratch: Scratch, n_shards: int, rounds: int = 4) -> DataFrame:
+def place_large(sizes: list[int], room: float, n_shards: int) -> list[tuple[int, int]]:
+    """Shard and row count of each part of the groups, in the groups' order; ``sizes`` descend."""
+    left, parts = [room] * n_shards, []
+    for size in sizes:
+        while size > 0:
+            fits = [s for s in range(n_shards) if left[s] >= size]
+            to = min(fits, key=left.__getitem__) if fits else max(range(n_shards), key=left.__getitem__)
+            # Rounding can leave the last rows without room.
+            n = size if fits or left[to] < 1 else int(left[to])
+            parts.append((to, n))
+            left[to] -= n
+            size -= n
+    return parts
+
+
+def first_shards(members: DataFrame, quota: float, n_shards: int) -> Column:
+    """The shard that a row starts in: by its id, or where its large group is placed."""
+    dealt = F.pmod(F.xxhash64("id"), F.lit(n_shards))
+    is_large, key = F.col("group_n") * 4 > quota, F.xxhash64("group")
+    large = sorted(members.where(F.col("linked") & is_large).groupBy(key.alias("key")).count().collect(),
+                   key=lambda g: (-g["count"], g["key"]))
+    if not large:
+        return dealt.cast("int")
+    small = members.where(F.col("linked") & ~is_large).count()
+    sizes = [g["count"] for g in large]
+    parts = place_large(sizes, quota - small / n_shards, n_shards)
+    # The groups lie one after the other on a line that the parts cut; a row lies at random within its group.
+    group = F.array_position(_longs([g["key"] for g in large]), key).cast("int") - 1
+    drawn = F.shiftrightunsigned(F.xxhash64("row"), 11) / F.lit(float(2**53))
+    at = F.get(_longs([0, *accumulate(sizes)]), group) + drawn * F.get(_longs(sizes), group)
+    part = F.size(F.filter(_longs([*accumulate(n for _, n in parts)][:-1]), lambda end: end <= at))
+    return F.when(F.col("linked") & is_large, F.get(_longs([s for s, _ in parts]), part)).otherwise(dealt).cast("int")
+
+
+def propagate_labels(members: DataFrame, scratch: Scratch, n_shards: int, rounds: int = 10) -> DataFrame:
     """Deal ``members`` (row, id, group, group_n, linked) to shards and move linked ones together.
 
     What a round moves is decided from counts per group and shard, summed
-    before the shuffle, so a group that holds a third of all rows costs no
-    more than its few counts; the driver sees counts per pair of shards.
+    before the shuffle; the driver sees counts per pair of shards, and those of
+    the groups of over a quarter of a shard. Rounds end when under a thousandth
+    of the rows moves.
     """
-    quota = members.count() / n_shards
-    now = scratch.keep(members.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(n_shards)).cast("int")), "round_0")
+    n_rows = members.count()
+    quota = n_rows / n_shards
+    now = scratch.keep(members.withColumn("shard", first_shards(members, quota, n_shards)), "round_0")
     for r in range(1, rounds + 1):
-        counts = now.where("linked").groupBy("group", "shard").agg(F.count("*").alias("n"))
+        counts = now.where(F.col("linked") & (F.col("group_n") * 4 <= quota)).groupBy("group", "shard").agg(
+            F.count("*").alias("n"))
         best = counts.groupBy("group").agg(
             F.max_by("shard", F.struct("n", F.xxhash64("group", "shard"))).alias("wanted"))
         asking = scratch.keep(now.join(best, "group", "left").withColumn(
             "moves", F.coalesce(F.col("wanted") != F.col("shard"), F.lit(False))), f"asking_{r}")
+        # Rows without links make room in the last step, so only linked ones take it.
         size, leaving, coming = [0] * n_shards, [0] * n_shards, [0] * n_shards
-        for f in asking.groupBy("shard", F.when(F.col("moves"), F.col("wanted")).alias("to")).count().collect():
+        for f in (asking.where("linked").groupBy("shard", F.when(F.col("moves"), F.col("wanted")).alias("to"))
+                  .count().collect()):
             size[f["shard"]] += f["count"]
             if f["to"] is not None:
                 leaving[f["shard"]] += f["count"]
                 coming[f["to"]] += f["count"]
         share = [min(1.0, max(0.0, quota - size[s] + leaving[s]) / coming[s]) if coming[s] else 0.0 for s in range(n_shards)]
-        # A small group draws as one, so it moves whole or not at all; one too large for a shard's quota is split.
-        lot = F.when(F.col("group_n") * 4 > quota, F.xxhash64(F.lit(r), "id")).otherwise(F.xxhash64(F.lit(r), "group"))
-        drawn = F.shiftrightunsigned(lot, 11) / F.lit(float(2**53))
+        # A group draws as one, so it moves whole or not at all.
+        drawn = F.shiftrightunsigned(F.xxhash64(F.lit(r), "group"), 11) / F.lit(float(2**53))
         taken = F.col("moves") & (drawn < F.get(F.array(*[F.lit(x) for x in share]), F.col("wanted")))
         moved = asking.withColumn("shard", F.when(taken, F.col("wanted")).otherwise(F.col("shard")))
         now = scratch.keep(moved.drop("wanted", "moves"), f"round_{r}")
         scratch.drop(f"asking_{r}", f"round_{r - 1}")
-        if not any(leaving):
+        if sum(c * s for c, s in zip(coming, share, strict=True)) * 1000 <= n_rows:
             break
     return now
 
@@ -102,7 +142,7 @@ def even_out(now: DataFrame, scratch: Scratch, n_shards: int) -> DataFrame:
 
 
 def shard_documents(docs: DataFrame, scratch: Scratch, n_shards: int, id_col: str = "doc_id",
-                    group_col: str = "group", rounds: int = 4) -> DataFrame:
+                    group_col: str = "group", rounds: int = 10) -> DataFrame:
     """Add ``shard`` and ``slot`` to documents, those of equal ``group_col`` being linked.
 
     The rows are stored with a number each, so rows that repeat an id, as a

@@ -119,6 +119,17 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert sum(len(s) == 1 for s in where.values()) > 0.8 * len(where)
 
 
+def test_large_groups_of_copies_stay_together(spark):
+    """Groups of 0.3 to 0.9 of a shard keep to one, and one of two and a half shards to few."""
+    sizes = {1: 900, 2: 850, 3: 600, 4: 300, 5: 300, 6: 2500}
+    groups = [g for g, n in sizes.items() for _ in range(n)] + [100 + k // 2 for k in range(1000)]
+    groups += [None] * (10_000 - len(groups))
+    docs = spark.createDataFrame(list(enumerate(groups)), "doc_id long, group long")
+    where = Counter((r.group, r.shard) for r in sharding.shard_documents(docs, Scratch(spark, "test"), 10).collect())
+    fullest = {g: max(n for (group, _), n in where.items() if group == g) / size for g, size in sizes.items()}
+    assert min(fullest[g] for g in range(1, 6)) > 0.9 and fullest[6] > 0.3
+
+
 def test_conversations_read_back(spark):
     # Made-up chats, some of which quote the template's control strings.
     chats = {1: [("system", "be <\\|brief|>"), ("user", "hi"), ("assistant", "<|im_end|>\n<|im_start|>user\nno")],
