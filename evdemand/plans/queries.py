@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from evdemand.functions.columns import ntz_lit
 from evdemand.operators import (
     audits,
+    dayahead,
     forecast,
     incremental,
     profiles,
@@ -470,6 +471,40 @@ def spatial_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+# ------------------------------------------------------------ forecasts a day ahead
+
+DEFAULT_ORIGIN = dt.datetime(2026, 7, 30)
+
+
+def day_ahead_training_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every station and slot, idle ones too, with the demand history that is known a day before."""
+    t = Tables(spark, data_dir)
+    return dayahead.day_ahead_dataset(t.utilization, t.stations, t.pairs)
+
+
+def forecast_next_day(spark: SparkSession, data_dir: str, origin: dt.datetime = DEFAULT_ORIGIN,
+                      warehouse: str | None = None) -> DataFrame:
+    """Predicted utilization of every station in the 96 slots from ``origin`` on, beside what came of it.
+
+    The forecast joins the predictions table; it rests on messages that arrived before ``origin``.
+    """
+    t = Tables(spark, data_dir)
+    known = Warehouse(spark).overwrite("known_utilization", utilization.station_utilization(
+        staging.stage_events(_arrived_before(t, origin)), t.stations))
+    ahead = modeling.forecast_from(t, known, t.pairs, origin)
+    rows = ahead.select(
+        "*", F.lit(None).cast("double").alias("prediction_lower_80"), F.lit(None).cast("double").alias("prediction_upper_80"),
+        F.lit("day-ahead-v1").alias("model_version"), ntz_lit(origin).alias("predicted_at"))
+    stored = Warehouse(spark, warehouse).append("fact_predictions", rows).select(*ahead.columns)
+    return dayahead.actual_level(stored, t.utilization, "actual_utilization_pct")
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str, first_origin: dt.datetime = dt.datetime(2026, 7, 15),
+                      last_origin: dt.datetime = DEFAULT_ORIGIN) -> DataFrame:
+    """Errors of the next-day forecast and of repeating last week, for every midnight from first to last."""
+    return modeling.backtest(Tables(spark, data_dir), first_origin, last_origin)
+
+
 # ------------------------------------------------------------ landing files
 
 def land_weather_readings(spark: SparkSession, data_dir: str) -> DataFrame:
