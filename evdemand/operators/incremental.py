@@ -155,6 +155,7 @@ def merge_by_key(
     partition_col: str,
     keep: str = "replace",
     order: list[str] | None = None,
+    also: Sequence[dt.date] = (),
 ) -> None:
     """Merge ``updates`` into the Parquet table at ``path`` by ``keys``.
 
@@ -168,6 +169,8 @@ def merge_by_key(
     An empty update batch leaves the table as it is (and creates nothing).
     The touched partition values (dates, bounded by the batch's time span)
     become a literal filter, so only those partitions are read.
+    With ``replace``, keys of updates also leave the partitions of ``also``; one
+    that this empties keeps a row of nulls, which readers leave out.
     """
     touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
     if not touched:
@@ -180,11 +183,14 @@ def merge_by_key(
     existing = spark.read.schema(updates.schema).parquet(path)  # an empty table has no schema of its own
     cols = existing.columns
     updates = updates.select(*cols)
-    in_touched = existing.filter(_in_partitions(partition_col, touched))
+    in_touched = existing.filter(_in_partitions(partition_col, [*touched, *also]))
     if keep == "replace":
         merged = merge_upsert(in_touched, updates, keys, check=False)
     else:
         merged = _pick(in_touched.unionByName(updates), keys, keep, order)
+    if also:
+        blank = spark.range(1).select(F.explode(F.array(*[F.lit(d) for d in also])).alias(partition_col))
+        merged = merged.unionByName(blank, allowMissingColumns=True)
     result = join_path(path + MERGES, uuid.uuid4().hex)
     merged.select(*cols).write.partitionBy(partition_col).parquet(result)
     overwrite_partitions(spark.read.parquet(result), path, partition_col)

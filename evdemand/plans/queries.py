@@ -10,6 +10,7 @@ there up to date and return it; without one they start a new warehouse.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,18 +18,24 @@ from pyspark.sql import functions as F
 from evdemand.functions.columns import ntz_lit
 from evdemand.operators import (
     audits,
+    clusters,
     dayahead,
+    energy,
     forecast,
+    history,
     incremental,
+    occupancy,
     profiles,
     quality,
     reports,
     sessions,
     spatial,
     staging,
+    usage,
     utilization,
 )
 from evdemand.operators.enrichment import ENRICHED_EVENT_COLUMNS
+from evdemand.operators.incremental import table_exists
 from evdemand.plans import modeling, refresh
 from evdemand.plans.inputs import Tables
 from evdemand.plans.modeling import ModelRun
@@ -105,10 +112,10 @@ def pair_session_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_charging_sessions(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """One row per charging session with context and estimated revenue.
 
-    An earlier start that arrives late moves a session to another date, so the
-    table is replaced as a whole rather than merged date by date.
+    An earlier start that arrives late moves a session to another date.
     """
-    return Warehouse(spark, warehouse).overwrite("fact_charging_sessions", Tables(spark, data_dir).session_facts, "session_start")
+    return Warehouse(spark, warehouse).merge_moving(
+        "fact_charging_sessions", Tables(spark, data_dir).session_facts, ["session_id", "station_id"], "session_start")
 
 
 def station_utilization_15min(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -256,8 +263,8 @@ def neighbor_spillover(spark: SparkSession, data_dir: str) -> DataFrame:
 def restate_session_revenue(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Sessions whose grid price changed after they ended, with revenue before and after.
 
-    The sessions table holds revenue at the prices known when each session
-    ended; the restated rows are merged into it.
+    A new sessions table first holds revenue at the prices known when each session
+    ended, as the nightly job had booked it; the restated rows are merged into it.
     """
     t = Tables(spark, data_dir)
     store = Warehouse(spark, warehouse)
@@ -268,12 +275,63 @@ def restate_session_revenue(spark: SparkSession, data_dir: str, warehouse: str |
     as_booked = facts.withColumns({
         "price_per_kwh_usd": F.col("booked_price"),
         "estimated_revenue": F.col("energy_kwh") * F.coalesce("booked_price", F.lit(0.0))}).drop("booked_price")
-    store.overwrite("fact_charging_sessions", as_booked, "session_start")
-    restated = facts.drop("booked_price").join(changes.select(*keys), keys, "left_semi")
-    store.merge("fact_charging_sessions", restated, keys, "session_start")
+    if not table_exists(spark, join_path(store.root, "fact_charging_sessions")):
+        store.overwrite("fact_charging_sessions", as_booked, "session_start")
+    store.merge_moving("fact_charging_sessions", facts.drop("booked_price"), keys, "session_start")
     return changes
 
 
+def session_energy_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each session's energy at the grid price in force while it flowed."""
+    t = Tables(spark, data_dir)
+    sessions = Warehouse(spark).overwrite("fact_charging_sessions", t.session_facts)
+    return energy.session_energy_cost(t.staged_events, sessions, t.stations, t.staged_prices)
+
+
+# ------------------------------------------------------------ station usage
+
+def connector_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connectors really taken per station slot, also by sessions that report nothing."""
+    t = Tables(spark, data_dir)
+    return occupancy.connector_occupancy(t.staged_events, t.stations)
+
+
+def station_busy_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbroken periods in which each station is in use."""
+    return occupancy.busy_periods(occupancy.slot_activity(Tables(spark, data_dir).staged_events))
+
+
+def station_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense clusters of stations and the largest share of each that was saturated at once."""
+    t, work = Tables(spark, data_dir), Warehouse(spark)
+    members = work.overwrite("members", clusters.cluster_members(t.stations, work.overwrite))
+    return clusters.cluster_saturation(members, t.utilization)
+
+
+def apply_station_registers(spark: SparkSession, data_dir: str, registers: Callable[[DataFrame], dict[dt.date, DataFrame]],
+                            warehouse: str | None = None) -> DataFrame:
+    """Merge dated registers into the stored station history, oldest first; every version with its number of sessions.
+
+    ``registers`` gives them by date, from the current register.
+    """
+    t, store, keys = Tables(spark, data_dir), Warehouse(spark, warehouse), ["station_id", "valid_from"]
+    stored = None
+    for day, register in sorted(registers(t.stations).items()):
+        if stored is None and not table_exists(spark, join_path(store.root, "station_history")):
+            stored = store.overwrite("station_history", history.first_versions(register, day), "valid_from")
+            continue
+        stored = store.read("station_history", history.first_versions(register, day), keys)
+        stored = store.merge("station_history", history.register_changes(stored, register, "station_id", day), keys, "valid_from")
+    return history.version_sessions(stored, t.session_facts)
+
+
+def zone_usage_rollup(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Weekly usage per utility zone, answered from the stored daily summaries of its stations."""
+    t = Tables(spark, data_dir)
+    summaries = Warehouse(spark, warehouse).merge("station_usage_daily", usage.daily_usage(t.staged_events), ["station_id", "day"], "day")
+    return usage.zone_weeks(summaries, t.stations)
+
+
 # ------------------------------------------------------------ data quality
 
 def quality_tables(t: Tables) -> dict[str, DataFrame]:
@@ -626,6 +684,26 @@ def stream_charging_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table).select(*sessions.PAIR_COLUMNS)
 
 
+def stream_silent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions that stopped sending while open, reported as the telemetry stream runs."""
+    ensure_utc(spark)
+    root = new_work_dir(spark, "stream_silent_sessions")
+    table = join_path(root, "silent_sessions")
+    stream = common.charger_message_files(spark, _source_glob(data_dir, "charger_messages"))
+    jobs.silent_session_stream(stream, table, join_path(root, "checkpoint"))
+    return spark.read.parquet(table)
+
+
+def stream_busy_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Busy periods of stations, read from activity that the telemetry stream keeps current."""
+    ensure_utc(spark)
+    root = new_work_dir(spark, "stream_busy_periods")
+    table = join_path(root, "station_activity")
+    stream = common.charger_message_files(spark, _source_glob(data_dir, "charger_messages"))
+    jobs.activity_stream(stream, table, join_path(root, "checkpoint"))
+    return occupancy.busy_periods(spark.read.parquet(table))
+
+
 # ------------------------------------------------------------ scheduled jobs
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -181,9 +181,13 @@ class IncrementalTables:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)  # overwriting partitions leaves no _SUCCESS file
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    """Whether any partition was written to the end; those of an interrupted first write are still hidden.
+
+    Overwriting partitions leaves no _SUCCESS file to look for.
+    """
+    partitions = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path + "/*=*")
+    found = partitions.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(partitions)
+    return found is not None and len(found) > 0
 
 
 def _in_dates(col: str, dates: Sequence[dt.date]):
