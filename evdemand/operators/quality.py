@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
@@ -44,6 +44,12 @@ UNIQUE_TESTS = [
     ("anomaly_flags", "anomaly_id"),
 ]
 
+# The tests of accepted values: table name -> tested column and its values. Both tables have a unique key made of it.
+ACCEPTED_TESTS = {
+    "stage_charger_events": ("event_type", ACCEPTED_EVENT_TYPES),
+    "anomaly_flags": ("anomaly_type", ACCEPTED_ANOMALY_TYPES),
+}
+
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
@@ -186,98 +192,63 @@ def accepted_values_report(events: DataFrame, flags: DataFrame) -> DataFrame:
     )
 
 
+def range_tests(sessions: DataFrame, facts: DataFrame) -> dict[str, dict[str, Column]]:
+    """The range tests: table name -> tested column and the condition that it breaks."""
+    return {
+        "fact_charging_sessions": {
+            "energy_kwh": check_range(sessions, "energy_kwh", 0.0, None),
+            "duration_minutes": check_range(sessions, "duration_minutes", 0.0, 1440.0, lo_inclusive=False)},
+        "fact_station_utilization": {"utilization_pct": check_range(facts, "utilization_pct", 0.0, 100.0)}}
+
+
+def table_tests(df: DataFrame, table_name: str, ranges: Mapping[str, Column]) -> DataFrame:
+    """Violations of all row tests of one table, from one scan.
+
+    A unique key is tested by grouping on it; the other tests are counted within
+    the same groups, so repeated keys and bad rows come out of one aggregate.
+    """
+    tests = {("not_null", c): F.col(c).isNull() for c in NOT_NULL_TESTS[table_name]}
+    tests |= {("range", c): bad for c, bad in ranges.items()}
+    names = {test: f"_{k}" for k, test in enumerate(tests)}
+    found: dict[tuple[str, str], Column] = {test: F.sum(name) for test, name in names.items()}
+    key = dict(UNIQUE_TESTS).get(table_name)
+    counts = [F.count_if(bad).alias(names[test]) for test, bad in tests.items()]
+    accepted, values = ACCEPTED_TESTS.get(table_name, (None, []))
+    if accepted:
+        # A key stands for one event or flag, so all its copies have the same value here.
+        counts.append(F.max(F.when(~F.col(accepted).isin(*values), F.col(accepted))).alias("_bad_value"))
+        found["accepted_values", accepted] = F.count_distinct("_bad_value")
+    if key:
+        found["unique", key] = F.count_if((F.col("_rows") > 1) & F.col("_key").isNotNull())
+    by = [F.col(key).alias("_key")] if key else []
+    grouped = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows"), *counts)
+    totals = grouped.agg(*[F.coalesce(n, F.lit(0)).cast("long").alias(f"t{k}") for k, n in enumerate(found.values())])
+    return totals.select(F.inline(F.array(*[
+        F.struct(F.lit(kind).alias("check_type"), F.lit(table_name).alias("table_name"), F.lit(c).alias("column_name"),
+                 F.col(f"t{k}").alias("violations")) for k, (kind, c) in enumerate(found)])))
+
+
 def quality_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """All 34 tests with a violation count each and a pass flag.
 
     ``tables`` maps the table names of :data:`NOT_NULL_TESTS` plus
-    ``station_pairs`` to DataFrames. Each test's count comes from an aggregate;
-    tests with no violations still produce a row (count 0).
+    ``station_pairs`` to DataFrames. Each table is read once for all tests of
+    its own rows; tests with no violations still produce a row (count 0).
     """
-    not_null = not_null_report(tables).select(
-        F.lit("not_null").alias("check_type"), "table_name", "column_name", "violations"
-    )
-    uniq_counts = unique_report(tables).groupBy("table_name", "column_name").agg(
-        F.count(F.lit(1)).alias("violations")
-    )
-    uniq_tests = tables["stage_charger_events"].sparkSession.createDataFrame(
-        UNIQUE_TESTS, "table_name string, column_name string"
-    )
-    uniq = uniq_tests.join(uniq_counts, ["table_name", "column_name"], "left").select(
-        F.lit("unique").alias("check_type"),
-        "table_name",
-        "column_name",
-        F.coalesce(F.col("violations"), F.lit(0)).cast("long").alias("violations"),
-    )
-    events, flags = tables["stage_charger_events"], tables["anomaly_flags"]
-    accepted = events.agg(
-        F.count_distinct(F.when(~F.col("event_type").isin(*ACCEPTED_EVENT_TYPES), F.col("event_type"))).alias("v")
-    ).select(
-        F.lit("accepted_values").alias("check_type"),
-        F.lit("stage_charger_events").alias("table_name"),
-        F.lit("event_type").alias("column_name"),
-        F.col("v").cast("long").alias("violations"),
-    ).unionByName(
-        flags.agg(
-            F.count_distinct(
-                F.when(~F.col("anomaly_type").isin(*ACCEPTED_ANOMALY_TYPES), F.col("anomaly_type"))
-            ).alias("v")
-        ).select(
-            F.lit("accepted_values").alias("check_type"),
-            F.lit("anomaly_flags").alias("table_name"),
-            F.lit("anomaly_type").alias("column_name"),
-            F.col("v").cast("long").alias("violations"),
-        )
-    )
-    sessions, facts = tables["fact_charging_sessions"], tables["fact_station_utilization"]
-    relationship = check_relationship(sessions, tables["dim_station"], "station_id").agg(
-        F.count(F.lit(1)).cast("long").alias("violations")
-    ).select(
-        F.lit("relationship").alias("check_type"),
-        F.lit("fact_charging_sessions").alias("table_name"),
-        F.lit("station_id").alias("column_name"),
-        "violations",
-    )
-    s_counts = sessions.agg(
-        F.count_if(check_range(sessions, "energy_kwh", 0.0, None)).alias("energy_kwh"),
-        F.count_if(check_range(sessions, "duration_minutes", 0.0, 1440.0, lo_inclusive=False)).alias(
-            "duration_minutes"
-        ),
-    )
-    ranges = s_counts.select(
-        F.explode(
-            F.array(
-                F.struct(F.lit("energy_kwh").alias("column_name"), F.col("energy_kwh").cast("long").alias("violations")),
-                F.struct(
-                    F.lit("duration_minutes").alias("column_name"),
-                    F.col("duration_minutes").cast("long").alias("violations"),
-                ),
-            )
-        ).alias("_r")
-    ).select(
-        F.lit("range").alias("check_type"),
-        F.lit("fact_charging_sessions").alias("table_name"),
-        "_r.column_name",
-        "_r.violations",
-    ).unionByName(
-        facts.agg(F.count_if(check_range(facts, "utilization_pct", 0.0, 100.0)).cast("long").alias("violations")).select(
-            F.lit("range").alias("check_type"),
-            F.lit("fact_station_utilization").alias("table_name"),
-            F.lit("utilization_pct").alias("column_name"),
-            "violations",
-        )
-    )
-    symmetry = check_pair_symmetry(tables["station_pairs"]).agg(
-        F.count(F.lit(1)).cast("long").alias("violations")
-    ).select(
-        F.lit("symmetry").alias("check_type"),
-        F.lit("station_pairs").alias("table_name"),
-        F.lit("distance_km").alias("column_name"),
-        "violations",
-    )
-    report = _union([not_null, uniq, accepted, relationship, ranges, symmetry])
-    return report.select(
-        "check_type", "table_name", "column_name", "violations", (F.col("violations") == 0).alias("passed")
-    )
+    sessions = tables["fact_charging_sessions"]
+    ranges = range_tests(sessions, tables["fact_station_utilization"])
+    found = [table_tests(tables[name], name, ranges.get(name, {})) for name in NOT_NULL_TESTS]
+
+    def count(rows: DataFrame, check_type: str, table_name: str, column_name: str) -> DataFrame:
+        return rows.agg(F.count(F.lit(1)).alias("violations")).select(
+            F.lit(check_type).alias("check_type"), F.lit(table_name).alias("table_name"),
+            F.lit(column_name).alias("column_name"), "violations")
+
+    orphans = check_relationship(sessions, tables["dim_station"], "station_id")
+    report = _union([
+        *found, count(orphans, "relationship", "fact_charging_sessions", "station_id"),
+        count(check_pair_symmetry(tables["station_pairs"]), "symmetry", "station_pairs", "distance_km")])
+    return report.withColumn("passed", F.col("violations") == 0)
 
 
 class QualityGateError(RuntimeError):
