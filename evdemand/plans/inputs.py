@@ -9,15 +9,59 @@ Catalyst sees the whole plan.
 from __future__ import annotations
 
 import datetime as dt
+import functools
+import hashlib
+from collections.abc import Callable
 from functools import cached_property
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from evdemand.operators import anomalies, dimensions, facts, features, sessions, spatial, staging, utilization
 from evdemand.operators.enrichment import enrich_events
-from evdemand.session import ensure_utc, join_path, new_work_dir
+from evdemand.session import ensure_utc, join_path, stable_dir
 from evdemand.sources.stations import load_stations
-from evdemand.sources.tables import read_table
+from evdemand.sources.tables import RAW_TABLES, read_table, table_path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+@functools.lru_cache(maxsize=1)
+def library_version() -> str:
+    """Hash of the library's source, so stored tables and models built by an
+    older version of the code are never reused."""
+    root = Path(__file__).resolve().parents[1]
+    h = hashlib.sha1()
+    for f in sorted(root.rglob("*.py")):
+        h.update(f.read_bytes())
+    return h.hexdigest()[:12]
+
+
+def inputs_fingerprint(tables: Tables) -> str:
+    """A key that changes when any raw input file or the library changes."""
+    spark = tables.spark
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = [tables.data_dir, library_version()]
+    for name in RAW_TABLES:
+        p = jvm.org.apache.hadoop.fs.Path(table_path(tables.data_dir, name))
+        fs = p.getFileSystem(conf)
+        if fs.exists(p):
+            s = fs.getContentSummary(p)
+            parts.append(f"{name}:{s.getLength()}:{fs.getFileStatus(p).getModificationTime()}")
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+
+
+def stored_once(spark: SparkSession, key: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table stored under ``key`` and ``name`` in the shared folder; built and written if it isn't there yet."""
+    path = stable_dir(spark, "tables", key, name)
+    if not path_exists(spark, join_path(path, "_SUCCESS")):
+        build().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 class Tables:
@@ -28,25 +72,23 @@ class Tables:
         self.data_dir = data_dir
         self.radius_km = radius_km
         self.reuse = reuse
-        self._work_dir: str | None = None
+
+    @cached_property
+    def _key(self) -> str:
+        return f"{inputs_fingerprint(self)}-{self.radius_km}"
 
     def _shared(self, name: str, df: DataFrame) -> DataFrame:
-        """Materialize a table that several branches of one job read.
+        """Materialize a table that several branches of a job, or several jobs, read.
 
         Without this, every branch would recompute it from the raw inputs
         (Spark reuses a shuffle only between identical sub-plans). The table
         is written once as Parquet below the shared checkpoint folder and read
         back: the lineage is cut, a lost executor re-reads files instead of
         re-parsing raw messages, and later reads still prune columns and push
-        filters down.
+        filters down. Its folder is named after the inputs, so the next job
+        over the same ones finds it there, and one copy serves them all.
         """
-        if not self.reuse:
-            return df
-        if self._work_dir is None:
-            self._work_dir = new_work_dir(self.spark, "tables")
-        path = join_path(self._work_dir, name)
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        return stored_once(self.spark, self._key, name, lambda: df) if self.reuse else df
 
     # raw inputs ---------------------------------------------------------
     def raw(self, name: str) -> DataFrame:
