@@ -4,7 +4,9 @@ A source's target is its weight's share of all words, but at most ``cap``
 times what it has; what it can't take goes to the others by weight. The
 repetition rate of a source is its target over its size. Each document is
 taken floor(rate) times, plus once more with the rate's fraction as
-probability, drawn from a hash of its id, so reruns agree.
+probability, drawn from a hash of its id, so reruns agree. Where a few long
+documents hold most of a source's words, one draw can miss the target by far; so
+each source uses the seed, out of some, whose draw comes nearest.
 
 Defined results: a null text has size 0; a null source is a source of its own;
 rows that repeat an id draw alike; a source without words has rate 0; an
@@ -60,17 +62,41 @@ def target_sizes(sources: DataFrame, cap: float = 3.0) -> DataFrame:
     return sources.withColumn("target", F.least(most, weight * F.lit(float(level))).cast("double"))
 
 
-def plan_mix(sized: DataFrame, targets: DataFrame, id_col: str = "doc_id", source_col: str = "source",
-             seed: int = 17) -> DataFrame:
-    """Add ``source_size``, ``target`` and ``copies``, how often a row is taken."""
+def _rate() -> Column:
+    return F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+
+
+def _extra_copy(seed: Column, id_col: str) -> Column:
+    """Whether a row is taken once more than its source's rate says in whole numbers."""
+    draw = F.shiftrightunsigned(F.xxhash64(seed, column(id_col)), 11) / F.lit(float(2**53))
+    return draw < _rate() - F.floor(_rate())
+
+
+def _with_targets(sized: DataFrame, targets: DataFrame, source_col: str) -> DataFrame:
     name = free_name(sized, "__source")
-    sized = sized.drop("source_size", "target", "copies")
-    joined = sized.join(
-        targets.select(F.col("source").alias(name), "source_size", "target"),
-        column(source_col).eqNullSafe(F.col(name)), "left").drop(name)
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), column(id_col)), 11) / F.lit(float(2**53))
-    return joined.withColumn("copies", (F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")).cast("int"))
+    sized = sized.drop("source_size", "target", "seed")
+    return sized.join(targets.select(F.col("source").alias(name), "source_size", "target", "seed"),
+                      column(source_col).eqNullSafe(F.col(name)), "left").drop(name)
+
+
+def choose_seeds(sized: DataFrame, targets: DataFrame, seeds: int = 64, id_col: str = "doc_id",
+                 source_col: str = "source") -> DataFrame:
+    """``targets`` with ``seed``, the one of 1 to ``seeds`` whose draw takes the number of words nearest to the target.
+
+    One aggregate sums the words of all draws per source. ``sized`` should be stored.
+    """
+    rows = _with_targets(sized, targets.withColumn("seed", F.lit(0)), source_col)
+    taken = [F.sum(F.when(_extra_copy(F.lit(k), id_col), F.col("size")).otherwise(0)) for k in range(1, seeds + 1)]
+    missing = F.col("target") - F.floor(_rate()) * F.col("source_size")
+    drawn = rows.groupBy(column(source_col).alias("source"), "source_size", "target").agg(F.array(*taken).alias("taken"))
+    nearest = F.array_min(F.transform("taken", lambda n, k: F.struct(F.abs(n - missing).alias("off"), (k + 1).alias("seed"))))
+    return drawn.select("source", "source_size", "target", nearest["seed"].alias("seed"))
+
+
+def plan_mix(sized: DataFrame, targets: DataFrame, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
+    """Add ``source_size``, ``target`` and ``copies``, how often a row is taken."""
+    joined = _with_targets(sized.drop("copies"), targets, source_col)
+    return joined.withColumn("copies", (F.floor(_rate()) + _extra_copy(F.col("seed"), id_col).cast("int")).cast("int")).drop("seed")
 
 
 def emit_copies(planned: DataFrame) -> DataFrame:
@@ -86,6 +112,6 @@ def mix_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
     sized = scratch.keep(count_words(docs).drop("text"), "sizes")
     targets = scratch.keep(rotating_weights(source_sizes(sized)), "sources")
-    planned = plan_mix(sized, target_sizes(targets))
+    planned = plan_mix(sized, scratch.keep(choose_seeds(sized, target_sizes(targets)), "seeds"))
     return planned.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"),
                           "source", "copies")

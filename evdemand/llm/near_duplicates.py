@@ -146,7 +146,8 @@ def near_duplicates(docs: DataFrame, scratch: Scratch, shingle: int = 4, max_bit
     roots = scratch.keep(components(near_links(distinct, scratch, max_bits), scratch), "roots")
     known = distinct.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn(
         "root", F.coalesce("root", "print"))
-    first = known.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    # Stored, so that the join may split a root that many fingerprints share.
+    first = scratch.keep(known.groupBy("root").agg(F.min("first_id").alias("component_id")), "first")
     named = scratch.keep(known.join(first, "root").select("print", "component_id"), "components")
     return own.join(named, "print").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")

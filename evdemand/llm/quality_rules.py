@@ -3,8 +3,9 @@
 Every document is measured once, row by row. Rule failures are then counted
 per host, each host's failure rate is shrunk towards the rate of all hosts
 with a beta prior fitted to the hosts, and the host's verdict is joined back
-to its documents: a page from a host that mostly publishes junk goes even if
-the page itself slips through.
+to its documents. It decides the doubtful ones: a page that only breaks a soft
+rule stays if its host fails no more often than hosts do on average, and a page
+from a host that mostly publishes junk goes even if it slips through itself.
 
 Defined results: a null text has no words and fails; a null host has no
 record of its own and gets the prior's rate; repeated rows are measured and
@@ -82,7 +83,7 @@ def host_rates(measured: DataFrame, host_col: str = "source", max_strength: floa
 
     The prior has the mean and the spread of the hosts' own rates (method of
     moments), so a host with few pages stays near the common rate. Returns
-    host, n_docs, n_failed, shrunk_rate. ``measured`` is read twice: store it.
+    host, n_docs, n_failed, shrunk_rate, common_rate. ``measured`` is read twice: store it.
     """
     hosts = (measured.where(column(host_col).isNotNull())
              .groupBy(column(host_col).alias("host"))
@@ -91,26 +92,30 @@ def host_rates(measured: DataFrame, host_col: str = "source", max_strength: floa
     common = hosts.agg(F.avg(rate), F.var_pop(rate)).first()
     mean, spread = (common[0], common[1]) if common[0] is not None else (0.5, 0.0)
     strength = min(max_strength, max(2.0, mean * (1 - mean) / spread - 1)) if spread > 0 else max_strength
-    return hosts.withColumn(
-        "shrunk_rate", (F.col("n_failed") + strength * mean) / (F.col("n_docs") + strength))
+    return hosts.withColumns({
+        "shrunk_rate": (F.col("n_failed") + strength * mean) / (F.col("n_docs") + strength), "common_rate": F.lit(mean)})
 
 
 def judge_documents(measured: DataFrame, scratch: Scratch, host_col: str = "source",
                     max_host_rate: float = 0.5) -> DataFrame:
     """Add ``host_rate`` and ``kept`` to rows from :func:`measure_documents`.
 
-    A document stays if it passes every rule and its host's shrunk failure
-    rate is at most ``max_host_rate``. Both tables are stored first, so the
+    A document that fails no base rule stays if its host's shrunk failure rate is
+    at most ``max_host_rate``, or at most the common rate if it breaks a soft
+    rule. Without a host, only the soft rules count. Both tables are stored first, so the
     measures are computed once and the hosts are broadcast only if small.
     """
     measured = scratch.keep(measured, "measured")
     hosts = scratch.keep(host_rates(measured, host_col), "hosts")
     host = free_name(measured, "__host")
+    clean = free_name(measured, "__clean")
     measured = measured.drop("host_rate")
-    joined = measured.join(hosts.select(F.col("host").alias(host), F.col("shrunk_rate").alias("host_rate")),
-                           column(host_col) == F.col(host), "left").drop(host)
+    joined = measured.join(hosts.select(
+        F.col("host").alias(host), F.col("shrunk_rate").alias("host_rate"), (F.col("shrunk_rate") <= F.col("common_rate")).alias(clean)),
+        column(host_col) == F.col(host), "left").drop(host)
     fine = F.coalesce(F.col("host_rate") <= max_host_rate, F.lit(True))
-    return joined.withColumn("kept", ~F.col("rule_failed") & fine)
+    doubtful = F.coalesce(F.col(clean), F.lit(False))
+    return joined.withColumn("kept", ~F.col("base_failed") & fine & (~F.col("rule_failed") | doubtful)).drop(clean)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,13 @@
 """Sharding that keeps linked documents together: balanced label propagation.
 
-Documents start in shards dealt by a hash of their id. Groups of over a quarter
-of a shard are few: each is placed whole where it fits, and split over as few
-shards as possible where none has the room. In each round every smaller group
-of linked documents looks up where most of its members are, and members
-elsewhere ask to move there; a shard takes no more than it has room for besides
-its linked rows. A last step makes the sizes exactly even: rows above a shard's
-quota, first those without links, fill the places that other shards have left.
+Documents start in shards dealt by a hash of their id. In each round every group
+of linked documents, whatever its size, looks where most of its members are
+among the shards that have room for all of it, and the others ask to move
+there. A shard grants larger groups first and never more than its quota; who
+gets nothing asks elsewhere in the next round. A group that fits nowhere fills
+the emptiest shard where it has members and goes on with the rest. A last step
+makes the sizes exactly even: rows above a shard's quota, first those without
+links, fill the places that other shards have left.
 
 Defined results: shards differ by one row at most; rows get slots without
 gaps, from 0, in every shard; a document with a null group has no links; rows
@@ -28,75 +29,57 @@ from evdemand.sources.tables import read_table
 RANKED_TOGETHER = 100_000
 
 
-def place_large(sizes: list[int], room: float, n_shards: int) -> list[tuple[int, int]]:
-    """Shard and row count of each part of the groups, in the groups' order; ``sizes`` descend."""
-    left, parts = [room] * n_shards, []
-    for size in sizes:
-        while size > 0:
-            fits = [s for s in range(n_shards) if left[s] >= size]
-            to = min(fits, key=left.__getitem__) if fits else max(range(n_shards), key=left.__getitem__)
-            # Rounding can leave the last rows without room.
-            n = size if fits or left[to] < 1 else int(left[to])
-            parts.append((to, n))
-            left[to] -= n
-            size -= n
-    return parts
-
-
-def first_shards(members: DataFrame, quota: float, n_shards: int) -> Column:
-    """The shard that a row starts in: by its id, or where its large group is placed."""
-    dealt = F.pmod(F.xxhash64("id"), F.lit(n_shards))
-    is_large, key = F.col("group_n") * 4 > quota, F.xxhash64("group")
-    large = sorted(members.where(F.col("linked") & is_large).groupBy(key.alias("key")).count().collect(),
-                   key=lambda g: (-g["count"], g["key"]))
-    if not large:
-        return dealt.cast("int")
-    small = members.where(F.col("linked") & ~is_large).count()
-    sizes = [g["count"] for g in large]
-    parts = place_large(sizes, quota - small / n_shards, n_shards)
-    # The groups lie one after the other on a line that the parts cut; a row lies at random within its group.
-    group = F.array_position(_longs([g["key"] for g in large]), key).cast("int") - 1
-    drawn = F.shiftrightunsigned(F.xxhash64("row"), 11) / F.lit(float(2**53))
-    at = F.get(_longs([0, *accumulate(sizes)]), group) + drawn * F.get(_longs(sizes), group)
-    part = F.size(F.filter(_longs([*accumulate(n for _, n in parts)][:-1]), lambda end: end <= at))
-    return F.when(F.col("linked") & is_large, F.get(_longs([s for s, _ in parts]), part)).otherwise(dealt).cast("int")
+def granted_moves(waiting: DataFrame, free: list[int], round_: int) -> DataFrame:
+    """group, wanted and share: where each group of ``waiting`` rows may gather, and the share of its rows that may.
+
+    Groups ask as sums per size class and a few bits of a hash, so what a shard
+    adds up stays small however many groups there are. A group that fits gathers
+    whole or not at all.
+    """
+    def room(shard: Column) -> Column:
+        return F.get(_longs(free), shard)
+
+    places = waiting.groupBy("group", "shard").agg(F.count("*").alias("n")).groupBy("group").agg(
+        F.sum("n").alias("size"), F.collect_list(F.struct("shard", "n")).alias("places"))
+    best = F.array_max(F.transform("places", lambda p: F.struct(
+        (room(p["shard"]) >= F.col("size")).alias("fits"),
+        F.when(room(p["shard"]) >= F.col("size"), p["n"]).otherwise(room(p["shard"])).alias("value"),
+        F.xxhash64(F.lit(round_), "group", p["shard"]).alias("draw"), p["shard"].alias("shard"))))
+    asking = places.withColumn("best", best).select(
+        "group", "size", F.col("best.shard").alias("wanted"), F.col("best.fits").alias("fits"),
+        F.round(8 * F.log2("size")).cast("int").alias("class"), F.pmod(F.xxhash64("group"), F.lit(64)).alias("part"))
+    order = Window.partitionBy("wanted").orderBy(F.desc("fits"), F.desc("class"), "part")
+    keys = ["wanted", "fits", "class", "part"]
+    sums = asking.groupBy(*keys).agg(F.sum("size").alias("sum")).withColumn(
+        "until", F.sum("sum").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    left = (room(F.col("wanted")) - F.col("until")) / F.col("sum") + 1
+    share = F.when(F.col("fits"), (left >= 1).cast("double")).otherwise(F.least(left, F.lit(1.0)))
+    return asking.join(sums.withColumn("share", share).where("share > 0"), keys).select("group", "wanted", "share")
 
 
 def propagate_labels(members: DataFrame, scratch: Scratch, n_shards: int, rounds: int = 10) -> DataFrame:
-    """Deal ``members`` (row, id, group, group_n, linked) to shards and move linked ones together.
+    """Deal ``members`` (row, id, group, linked) to shards and gather linked ones.
 
-    What a round moves is decided from counts per group and shard, summed
-    before the shuffle; the driver sees counts per pair of shards, and those of
-    the groups of over a quarter of a shard. Rounds end when under a thousandth
-    of the rows moves.
+    ``linked`` then says which rows have gathered. The driver sees two counts per
+    shard. Rounds end when under a thousandth of the rows waits.
     """
-    n_rows = members.count()
-    quota = n_rows / n_shards
-    now = scratch.keep(members.withColumn("shard", first_shards(members, quota, n_shards)), "round_0")
+    dealt = F.pmod(F.xxhash64("id"), F.lit(n_shards)).cast("int")
+    now = scratch.keep(members.withColumns({"shard": dealt, "waits": F.col("linked"), "linked": F.lit(False)}), "round_0")
+    n_rows = now.count()
     for r in range(1, rounds + 1):
-        counts = now.where(F.col("linked") & (F.col("group_n") * 4 <= quota)).groupBy("group", "shard").agg(
-            F.count("*").alias("n"))
-        best = counts.groupBy("group").agg(
-            F.max_by("shard", F.struct("n", F.xxhash64("group", "shard"))).alias("wanted"))
-        asking = scratch.keep(now.join(best, "group", "left").withColumn(
-            "moves", F.coalesce(F.col("wanted") != F.col("shard"), F.lit(False))), f"asking_{r}")
-        # Rows without links make room in the last step, so only linked ones take it.
-        size, leaving, coming = [0] * n_shards, [0] * n_shards, [0] * n_shards
-        for f in (asking.where("linked").groupBy("shard", F.when(F.col("moves"), F.col("wanted")).alias("to"))
-                  .count().collect()):
-            size[f["shard"]] += f["count"]
-            if f["to"] is not None:
-                leaving[f["shard"]] += f["count"]
-                coming[f["to"]] += f["count"]
-        share = [min(1.0, max(0.0, quota - size[s] + leaving[s]) / coming[s]) if coming[s] else 0.0 for s in range(n_shards)]
-        # A group draws as one, so it moves whole or not at all.
-        drawn = F.shiftrightunsigned(F.xxhash64(F.lit(r), "group"), 11) / F.lit(float(2**53))
-        taken = F.col("moves") & (drawn < F.get(F.array(*[F.lit(x) for x in share]), F.col("wanted")))
-        moved = asking.withColumn("shard", F.when(taken, F.col("wanted")).otherwise(F.col("shard")))
-        now = scratch.keep(moved.drop("wanted", "moves"), f"round_{r}")
-        scratch.drop(f"asking_{r}", f"round_{r - 1}")
-        if sum(c * s for c, s in zip(coming, share, strict=True)) * 1000 <= n_rows:
+        free, waiting = [n_rows // n_shards] * n_shards, 0
+        for s in now.groupBy("shard").agg(F.count_if("linked").alias("gathered"), F.count_if("waits").alias("waiting")).collect():
+            free[s["shard"]] -= s["gathered"]
+            waiting += s["waiting"]
+        if waiting * 1000 <= n_rows:
             break
+        granted = scratch.keep(granted_moves(now.where("waits"), free, r), f"granted_{r}")
+        drawn = F.shiftrightunsigned(F.xxhash64(F.lit(r), "row"), 11) / F.lit(float(2**53))
+        moves = F.col("waits") & F.coalesce(drawn < F.col("share"), F.lit(False))
+        now = scratch.keep(now.join(granted, "group", "left").withColumn("moves", moves).select(
+            "row", "id", "group", F.when(F.col("moves"), F.col("wanted")).otherwise(F.col("shard")).alias("shard"),
+            (F.col("waits") & ~F.col("moves")).alias("waits"), (F.col("linked") | F.col("moves")).alias("linked")), f"round_{r}")
+        scratch.drop(f"granted_{r}", f"round_{r - 1}")
     return now
 
 
@@ -151,10 +134,10 @@ def shard_documents(docs: DataFrame, scratch: Scratch, n_shards: int, id_col: st
     row = free_name(docs, "__row")
     docs = scratch.keep(docs.drop("shard", "slot").withColumn(row, F.monotonically_increasing_id()), "numbered")
     rows = docs.select(F.col(row).alias("row"), column(id_col).alias("id"), column(group_col).alias("group"))
-    groups = rows.where("group is not null").groupBy("group").agg(F.count("*").alias("group_n")).where("group_n > 1")
-    members = rows.join(groups, "group", "left").withColumns(
-        {"linked": F.col("group_n").isNotNull(), "group_n": F.coalesce("group_n", F.lit(1))})
-    members = scratch.keep(members, "members")
+    # Stored, so that the join may split a group that holds many of the rows.
+    groups = scratch.keep(rows.where("group is not null").groupBy("group").count().where("count > 1").select(
+        "group", F.lit(True).alias("linked")), "groups")
+    members = rows.join(groups, "group", "left").withColumn("linked", F.coalesce("linked", F.lit(False)))
     spread = even_out(propagate_labels(members, scratch, n_shards, rounds), scratch, n_shards)
     return docs.join(spread.withColumnRenamed("row", row), row).drop(row)
 

@@ -22,6 +22,7 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -40,6 +41,12 @@ PIECE_BYTES = 1_000_000
 REMEMBERED_BYTES, REMEMBERED_PIECES = 64, 400_000
 
 
+@lru_cache(1)
+def fragment_encoder(vocabulary: str) -> FragmentEncoder:
+    """The encoder of a worker process, which goes on to its next tasks with all that it remembers."""
+    return FragmentEncoder(vocabulary)
+
+
 class FragmentEncoder(dict):
     """Packed ids of pieces of text without ASCII white space; remembers short ones."""
 
@@ -126,7 +133,7 @@ def encode_texts(df: DataFrame, vocabulary: str, text_col: str = "text", ids_col
     """``df`` with the packed token ids of ``text_col``; ``vocabulary`` is the JSON text of a tokenizer."""
 
     def make() -> Callable:
-        encoder = FragmentEncoder(vocabulary)
+        encoder = fragment_encoder(vocabulary)
         return lambda text: encoder.encode(text or "")
 
     return _map_column(df, text_col, ids_col, "binary", make)

@@ -10,7 +10,9 @@ documents that the dictionaries have not seen.
 
 Most of what toxic documents say is ordinary. So the toxic dictionary holds the
 telling pieces of their words, those that make up a much larger share of toxic
-than of ordinary text, and the ordinary dictionary the words without any. What
+than of ordinary text, and the ordinary dictionary the words without any. The
+toxic one is trained on the words that have such pieces; the pieces themselves
+follow it, the most frequent last, as few labels make a thin dictionary. What
 counts is how often a piece occurs where it occurs at all, so the insults of a
 language with few documents are found like those of a common one.
 
@@ -40,7 +42,7 @@ from evdemand.sources.tables import read_table
 
 #: Labelled documents that the model learns from at most, and the longest text among them.
 MAX_TRAINING_DOCS = 6_000
-MAX_TRAINING_CHARS = 200_000
+MAX_TRAINING_CHARS = 40_000
 
 _BREAK = re.compile(rb"[^0-9a-z\x80-\xff]+")
 #: Text after every window that both dictionaries hold: a compressor looks for no match in the last few bytes.
@@ -48,8 +50,8 @@ _FRAME = b"0123456789abcdefghijklmnopqrstuvwxyz:"
 _PIECE = 6
 #: Windows that get shorter by more bytes count like those of this gain.
 MAX_GAIN = 7
-#: Size up to which the toxic dictionary holds all telling text; above, one is trained on it.
-TOXIC_BYTES = 32_768
+#: Size of a trained dictionary at most.
+DICTIONARY_BYTES = 16_384
 
 
 def _words(text: str | None) -> list[bytes]:
@@ -176,13 +178,14 @@ def train_model(texts: list[str], labels: list[int]) -> CompressionModel:
         return CompressionModel(b"-", b"-", 99, np.array([0.0] * 2 * MAX_GAIN + [np.log(share / (1 - share))]))
     in_toxic, in_ordinary = [Counter(w) for w in learn[0]], Counter(w for words_ in learn[1] for w in words_)
     telling = telling_pieces(in_toxic, in_ordinary)
-    by_count = telling_parts(Counter(w for words_ in learn[0] for w in words_), telling)
+    toxic_words = Counter(w for words_ in learn[0] for w in words_)
+    by_count = telling_parts(toxic_words, telling)
+    usual_toxic = {w for w in toxic_words if telling.isdisjoint(_pieces(w))}
     usual = {w for w in in_ordinary if telling.isdisjoint(_pieces(w))}
     ordinary_text = [b" " + b" ".join(w for w in words_ if w in usual) + b" " for words_ in learn[1] if words_]
-    toxic_text = b"".join(by_count)
+    toxic_text = [b" " + b" ".join(w for w in words_ if w not in usual_toxic) + b" " for words_ in learn[0]]
     model = CompressionModel(
-        (toxic_text if len(toxic_text) <= TOXIC_BYTES else _dictionary(TOXIC_BYTES, by_count)) or b"-",
-        _dictionary(16384, ordinary_text))
+        _dictionary(DICTIONARY_BYTES, toxic_text) + b"".join(by_count)[-DICTIONARY_BYTES:], _dictionary(DICTIONARY_BYTES, ordinary_text))
 
     counts, y = model.counts([w for w, r in zip(words, rest, strict=True) if r]), toxic[rest]
     features = _document_features(counts)

@@ -69,6 +69,17 @@ def test_documents_of_bad_hosts_go(spark):
     assert all(r.kept for r in judged if r.text == good and r.source != "bad")
 
 
+def test_the_host_decides_doubtful_documents(spark):
+    """Long words break a soft rule only: such a page stays where others are fine, and goes where many are not."""
+    good, doubtful = words_of(random.Random(1), 80), "x" * 25 + " " + " ".join(chr(97 + k % 26) * 30 + str(k) for k in range(60))
+    rows = [(i, good if i % 20 else doubtful, "clean") for i in range(200)]
+    rows += [(1000 + i, good if i % 5 else doubtful, "mixed") for i in range(200)] + [(2000, doubtful, None), (2001, "few words", "clean")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    judged = quality_rules.judge_documents(quality_rules.measure_documents(docs), Scratch(spark, "test")).collect()
+    assert {(r.source, r.kept) for r in judged if r.text == doubtful} == {("clean", True), ("mixed", False), (None, False)}
+    assert all(r.kept for r in judged if r.text == good) and not any(r.kept for r in judged if r.doc_id == 2001)
+
+
 def test_license_phrases_are_found_exactly(docs, texts):
     rows = {r.doc_id: r for r in license_scan.scan_licenses(docs).collect()}
     for i, text in enumerate(texts):
@@ -97,9 +108,23 @@ def test_mix_reaches_targets(spark):
     assert sizes["b"].target == 3 * sizes["b"].source_size
     assert sizes[None].target == pytest.approx(min(3 * sizes[None].source_size, (total - sizes["b"].target) * 3 / 4))
     assert sum(r.target for r in sizes.values()) == pytest.approx(total)
-    mixed = mixing.emit_copies(mixing.plan_mix(sized, targets)).groupBy("source").agg({"size": "sum"}).collect()
+    mixed = mixing.emit_copies(mixing.plan_mix(sized, mixing.choose_seeds(sized, targets))).groupBy("source").agg({"size": "sum"}).collect()
     for source, taken in mixed:
-        assert taken == pytest.approx(sizes[source].target, rel=0.1)
+        assert taken == pytest.approx(sizes[source].target, rel=0.01)
+
+
+def test_mix_of_few_long_documents_reaches_targets(spark):
+    rng = random.Random(1)
+    rows = [(i, "w " * int(10 * 200 ** rng.random() ** 4), f"s{i % 3}") for i in range(900)]
+    sized = mixing.count_words(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    targets = mixing.target_sizes(mixing.rotating_weights(mixing.source_sizes(sized)))
+    planned = mixing.plan_mix(sized, mixing.choose_seeds(sized, targets)).collect()
+    again = mixing.plan_mix(sized, mixing.choose_seeds(sized, targets)).collect()
+    assert {r.doc_id: r.copies for r in planned} == {r.doc_id: r.copies for r in again}
+    for r in targets.collect():
+        own = [x for x in planned if x.source == r.source]
+        assert sum(x.size * x.copies for x in own) == pytest.approx(r.target, rel=0.02)
+        assert {x.copies for x in own} <= {int(r.target // r.source_size), int(r.target // r.source_size) + 1}
 
 
 def test_shards_are_even_and_keep_copies_together(spark):
@@ -213,8 +238,8 @@ def test_benchmark_items_are_found(spark):
 @pytest.mark.parametrize("operator", [
     lambda d, s: quality_rules.judge_documents(quality_rules.measure_documents(d), s),
     lambda d, s: license_scan.scan_licenses(d),
-    lambda d, s: mixing.plan_mix(mixing.count_words(d), mixing.target_sizes(mixing.rotating_weights(
-        mixing.source_sizes(mixing.count_words(d))))),
+    lambda d, s: mixing.plan_mix(mixing.count_words(d), mixing.choose_seeds(mixing.count_words(d), mixing.target_sizes(
+        mixing.rotating_weights(mixing.source_sizes(mixing.count_words(d)))))),
     lambda d, s: sharding.shard_documents(d.withColumn("group", sharding.text_group()), s, 4),
     lambda d, s: near_duplicates.near_duplicates(d, s),
     lambda d, s: line_dedup.drop_repeated_lines(d, s),
