@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from evdemand.llm.common import Scratch
 from evdemand.llm.decontamination import drop_contaminated
-from evdemand.llm.mixing import count_words, emit_copies, plan_mix, rotating_weights, source_sizes, target_sizes
+from evdemand.llm.mixing import choose_seeds, count_words, emit_copies, plan_mix, rotating_weights, source_sizes, target_sizes
 from evdemand.llm.near_duplicates import near_duplicates
 from evdemand.llm.quality_rules import judge_documents, measure_documents
 from evdemand.llm.sharding import shard_documents, text_group
@@ -45,8 +45,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as their source's target weight asks for."""
     scratch = Scratch(spark, "mixing")
-    targets = target_sizes(scratch.keep(rotating_weights(source_sizes(count_words(docs))), "sources"))
-    return emit_copies(plan_mix(docs, scratch.keep(targets, "targets"))).select(docs.columns)
+    sizes = scratch.keep(count_words(docs).select("doc_id", "source", "size"), "sizes")
+    targets = target_sizes(scratch.keep(rotating_weights(source_sizes(sizes)), "sources"))
+    return emit_copies(plan_mix(docs, scratch.keep(choose_seeds(sizes, targets), "targets"))).select(docs.columns)
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
