@@ -10,8 +10,9 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from evdemand.llm.common import Scratch
+from evdemand.llm.common import Scratch, free_name
 from evdemand.llm.decontamination import drop_contaminated
 from evdemand.llm.mixing import choose_seeds, count_words, emit_copies, plan_mix, rotating_weights, source_sizes, target_sizes
 from evdemand.llm.near_duplicates import near_duplicates
@@ -29,11 +30,17 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    scratch = Scratch(spark, "near_duplicates")
-    classes = near_duplicates(docs, scratch)
-    copies = scratch.keep(classes.where("doc_id <> component_id").select("doc_id").distinct(), "copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of each group of near-duplicates.
+
+    Rows are numbered, so exactly one row of a group stays even if ids repeat or are missing.
+    """
+    scratch, row = Scratch(spark, "near_duplicates"), free_name(docs, "__row")
+    numbered = scratch.keep(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    classes = scratch.keep(near_duplicates(numbered, scratch, id_col=row).join(
+        numbered.select(row, "doc_id"), row).select(row, "doc_id", "component_id"), "classes")
+    first = scratch.keep(classes.groupBy("component_id").agg(F.min(F.struct("doc_id", row))[row].alias("first")), "first_rows")
+    copies = scratch.keep(classes.join(first, "component_id").where(F.col(row) != F.col("first")).select(row), "copies")
+    return numbered.join(copies, row, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
