@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Bytes that numpy handles at once; its temporary arrays take some thirty times as much.
+#: Bytes that numpy handles at once; its temporary arrays take some thirty times as much. Longer texts are read in pieces.
 SLICE_BYTES = 2_000_000
 
 
@@ -46,30 +47,43 @@ _LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(n
 #: Letters, digits and every byte of a character beyond ASCII belong to words.
 _IN_WORD = np.array([b >= 128 or chr(b).isalnum() for b in _BYTES])
 _BASE = 0x9E3779B97F4A7C15
-_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
-def _powers_to(n: int) -> list[np.ndarray]:
+@cache
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse, modulo 2^64, up to ``n``."""
-    if len(_powers[0]) <= n:
-        for k, base in enumerate((_BASE, pow(_BASE, -1, 2**64))):
-            _powers[k] = np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(2 * n, base, np.uint64)]))
-    return _powers
-
-
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each word, A-Z read as lower case, and the number of the text it is in."""
-    if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    inside = _IN_WORD[data]
-    cut = np.zeros(len(data) + 1, bool)  # between two texts
-    cut[offsets] = True
-    before = np.concatenate([[False], inside[:-1]]) & ~cut[:-1]
-    after = np.concatenate([inside[1:], [False]]) & ~cut[1:]
-    starts, ends = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
-    powers, inverse = _powers_to(len(data))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_LOWER[data] * powers[:len(data)])])
-    return mix64((sums[ends] - sums[starts]) * inverse[starts]), np.searchsorted(offsets, starts, side="right") - 1
+    return tuple(np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(n, base, np.uint64)]))
+                 for base in (_BASE, pow(_BASE, -1, 2**64)))
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, piece_bytes: int = SLICE_BYTES) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word, A-Z read as lower case, and the number of the text it is in.
+
+    A word may go on over any number of pieces: the hash of its next part is
+    shifted by the part's place in the word and added.
+    """
+    powers, inverse = _powers(piece_bytes)
+    hashes, texts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int32)]
+    open_word, last_start = False, 0
+    for first in range(0, len(data), piece_bytes):
+        piece = data[first:first + piece_bytes]
+        inside = _IN_WORD[piece]
+        cut = np.zeros(len(piece) + 1, bool)  # between two texts
+        cut[offsets[slice(*np.searchsorted(offsets, [first, first + len(piece) + 1]))] - first] = True
+        before = np.concatenate([[False], inside[:-1]]) & ~cut[:-1]
+        after = np.concatenate([inside[1:], [False]]) & ~cut[1:]
+        starts, ends = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_LOWER[piece] * powers[:len(piece)])])
+        found = (sums[ends] - sums[starts]) * inverse[starts]
+        if open_word and inside[0] and not cut[0]:
+            hashes[-1][-1:] += found[:1] * np.uint64(pow(_BASE, first - last_start, 2**64))
+            starts, found = starts[1:], found[1:]
+        if len(found):
+            hashes.append(found)
+            texts.append((np.searchsorted(offsets, starts + first, side="right") - 1).astype(np.int32))
+            last_start = int(starts[-1]) + first
+        open_word = inside[-1]
+    return np.concatenate([mix64(part) for part in hashes]), np.concatenate(texts)
 
 
 def shingle_hashes(words: np.ndarray, texts: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:

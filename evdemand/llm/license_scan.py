@@ -5,7 +5,8 @@ that pair in the license templates. A match at text word t and template word p
 votes for the diagonal t - p: a copied template puts all its votes on one
 diagonal, an edited copy on a few neighbouring ones. Neighbouring diagonals are
 merged, and the merged span counts if it holds enough of the template's pairs.
-A short phrase must hold all of them, on one diagonal, so it is found exactly.
+Where it is too long, as when a notice stands twice in a row, each of its
+diagonals that holds enough pairs counts by itself. A short phrase must hold all of them, on one diagonal, so it is found exactly.
 
 Defined results: a null or empty text has no words and no matches; rows that
 repeat an id are read as one document (the union of their matches, the larger
@@ -96,17 +97,23 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     # An exact phrase keeps its diagonals apart; a notice merges those within max_shift.
     by_diagonal = Window.partitionBy("id", "template").orderBy("diagonal")
     apart = F.col("exact") | F.coalesce(F.col("diagonal") - F.lag("diagonal").over(by_diagonal) > max_shift, F.lit(True))
-    spans = (votes.withColumn("apart", apart.cast("int")).withColumn("span", F.sum("apart").over(by_diagonal))
+    coverage = F.bit_count("held") / F.col("n_pairs")
+
+    def match(first_word: Column, last_word: Column, held: Column) -> Column:
+        return F.struct("label", "exact", first_word.cast("long").alias("first_word"), last_word.cast("long").alias("last_word"),
+                        held.alias("coverage"))
+
+    alone = F.when(coverage >= min_coverage, match(F.col("first_word"), F.col("last_pair") + 1, coverage))
+    spans = (votes.withColumns({"apart": apart.cast("int"), "alone": alone}).withColumn("span", F.sum("apart").over(by_diagonal))
              .groupBy("id", "template", "label", "exact", "n_pairs", "span")
-             .agg(F.max("n_words").alias("n_words"), F.bit_count(F.bit_or("held")).alias("n_held"),
-                  F.min("first_word").alias("first_word"), (F.max("last_pair") + 1).alias("last_word")))
-    coverage = F.col("n_held") / F.col("n_pairs")
-    long_enough = F.when(F.col("exact"), F.col("n_held") == F.col("n_pairs")).otherwise(
-        (coverage >= min_coverage) & (F.col("last_word") - F.col("first_word") <= 1.5 * F.col("n_pairs") + 1))
-    match = F.struct("label", "exact", F.col("first_word").cast("long").alias("first_word"),
-                     F.col("last_word").cast("long").alias("last_word"), coverage.alias("coverage"))
-    return (spans.groupBy("id")
-            .agg(F.max("n_words").cast("long").alias("n_words"), F.collect_list(F.when(long_enough, match)).alias("matches"))
+             .agg(F.max("n_words").alias("n_words"), F.bit_or("held").alias("held"), F.min("first_word").alias("first_word"),
+                  (F.max("last_pair") + 1).alias("last_word"), F.collect_list("alone").alias("alone")))
+    whole = F.array(match(F.col("first_word"), F.col("last_word"), coverage))
+    short = F.col("last_word") - F.col("first_word") <= 1.5 * F.col("n_pairs") + 1
+    found = (F.when(F.col("exact"), F.when(coverage == 1, whole))
+             .when(short, F.when(coverage >= min_coverage, whole)).otherwise(F.col("alone")))
+    return (spans.withColumn("found", found).groupBy("id")
+            .agg(F.max("n_words").cast("long").alias("n_words"), F.flatten(F.collect_list("found")).alias("matches"))
             .withColumnRenamed("id", id_col))
 
 

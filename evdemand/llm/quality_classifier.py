@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evdemand.llm.byte_text import text_bytes, text_slices, word_hashes
+from evdemand.llm.byte_text import SLICE_BYTES, text_bytes, text_slices, word_hashes
 from evdemand.llm.common import Scratch, column
 from evdemand.llm.labelled import held_out, logistic, training_labels
 from evdemand.sources.tables import read_table
@@ -43,8 +43,12 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     """One row of STATISTICS per text."""
     data, offsets = text_bytes(texts)
     n, sizes = len(texts), np.diff(offsets)
-    owner = np.repeat(np.arange(n), sizes)
-    kinds = np.bincount(owner * len(_KINDS) + _KIND[data], minlength=n * len(_KINDS)).reshape(n, -1)
+    kinds = np.zeros(n * len(_KINDS), np.int64)
+    for first in range(0, len(data), SLICE_BYTES):
+        piece = data[first:first + SLICE_BYTES]
+        owner = np.repeat(np.arange(n), np.diff(np.clip(offsets, first, first + len(piece))))
+        kinds += np.bincount(owner * len(_KINDS) + _KIND[piece], minlength=len(kinds))
+    kinds = kinds.reshape(n, -1)
     words, texts_of = word_hashes(data, offsets)
     n_words = np.bincount(texts_of, minlength=n)
 

@@ -82,3 +82,17 @@ def test_trees_fit_a_rule():
     y = ((x[:, 0] > 0.5) ^ (x[:, 2] > 0.3)).astype(float)
     trees = quality_classifier.fit_trees(x[:2000], y[:2000])
     assert ((trees.score(x[2000:]) > 0.5) == y[2000:]).mean() > 0.97
+
+
+def test_flat_trees_equal_a_plain_walk():
+    x = np.random.default_rng(1).random((400, 4))
+    trees = quality_classifier.fit_trees(x, (x.sum(axis=1) > 2).astype(float), n_trees=8, depth=3)
+
+    def walk(tree, row, node=0):
+        if node >= 7:
+            return trees.leaf[tree, node - 7]
+        right = row[trees.feature[tree, node]] > trees.threshold[tree, node]
+        return walk(tree, row, 2 * node + (2 if right else 1))
+
+    margins = [trees.base + sum(walk(t, row) for t in range(8)) for row in x]
+    assert np.allclose(trees.score(x), 1 / (1 + np.exp(-np.array(margins))))

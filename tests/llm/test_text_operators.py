@@ -5,9 +5,22 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
-from evdemand.llm import chat, decontamination, license_scan, line_dedup, mixing, near_duplicates, quality_rules, sharding
+from evdemand.llm import (
+    byte_text,
+    chat,
+    decontamination,
+    license_scan,
+    line_dedup,
+    mixing,
+    near_duplicates,
+    quality_classifier,
+    quality_rules,
+    sharding,
+    toxicity,
+)
 from evdemand.llm.common import Scratch
 
 SCHEMA = "doc_id long, text string, source string, n_words string, `a.b` int"
@@ -98,6 +111,13 @@ def test_edited_notice_is_found_once(spark):
     assert [m.label for m in found[1]] == ["mit-notice"] and found[2] == []
 
 
+def test_notices_in_a_row_all_count(spark):
+    texts = ["All rights reserved. " * 3, "all rights reserved rights reserved", "all rights are not reserved here", "rights reserved"]
+    rows = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    found = {r.doc_id: sorted(m.first_word for m in r.matches if m.label == "all-rights-reserved") for r in rows}
+    assert found == {0: [0, 3, 6], 1: [0], 2: [], 3: []}
+
+
 def test_mix_reaches_targets(spark):
     rows = [(i, "w " * (i % 9), s) for i, s in enumerate(["a"] * 3000 + ["b"] * 300 + [None] * 900)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
@@ -235,7 +255,36 @@ def test_benchmark_items_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(100, 2), (101, 3), (102, 5), (102, 6)}
 
 
+def test_most_items_at_the_similarity_limit_are_found(spark):
+    """An item edited down to a similarity of just over 0.8 may lie beyond the fingerprint radius, but seldom does."""
+    rng = random.Random(12)
+    items = [[words_of(rng, 1) + str(rng.randrange(10**6)) for _ in range(94)] for _ in range(300)]
+    edited = [[*item[:30], "changed", *item[31:64], "again", *item[65:]] for item in items]  # 80 of 100 shingles shared
+    found = decontamination.find_benchmark_items(
+        spark.createDataFrame([(k, " ".join(e)) for k, e in enumerate(edited)], "doc_id long, text string"),
+        spark.createDataFrame([(k, " ".join(i)) for k, i in enumerate(items)], "item_id long, text string")).collect()
+    assert all(r.doc_id == r.item_id and r.similarity == 80 / 100 for r in found)
+    assert len(found) >= 0.95 * len(items)
+
+
+def test_words_that_span_pieces_keep_their_hash():
+    rng = random.Random(2)
+    texts = ["".join(rng.choice("aB é.\n9") for _ in range(rng.choice([0, 1, 5, 200]))) for _ in range(60)] + ["x" * 300, None, "x"]
+    data = byte_text.text_bytes(pa.array(texts))
+    hashes, owners = byte_text.word_hashes(*data)
+    words = [(i, w) for i, t in enumerate(texts) for w in re.findall("[0-9a-zé]+", lower(t or ""))]
+    assert owners.tolist() == [i for i, _ in words]
+    assert len(set(hashes.tolist())) == len({w for _, w in words}) == len(set(zip(hashes.tolist(), (w for _, w in words))))
+    for size in (1, 2, 7, 64):
+        again, of = byte_text.word_hashes(*data, piece_bytes=size)
+        assert again.tolist() == hashes.tolist() and of.tolist() == owners.tolist()
+
+
 @pytest.mark.parametrize("operator", [
+    lambda d, s: decontamination.find_benchmark_items(d, d.sparkSession.createDataFrame([(1, "a b c d e f")], "item_id long, text string")),
+    lambda d, s: decontamination.find_benchmark_items(d, d.selectExpr("doc_id as item_id", "text")),
+    lambda d, s: quality_classifier.document_statistics(d),
+    lambda d, s: toxicity.score_toxicity(d, toxicity.train_model([], [])),
     lambda d, s: quality_rules.judge_documents(quality_rules.measure_documents(d), s),
     lambda d, s: license_scan.scan_licenses(d),
     lambda d, s: mixing.plan_mix(mixing.count_words(d), mixing.choose_seeds(mixing.count_words(d), mixing.target_sizes(
