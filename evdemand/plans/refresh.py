@@ -130,7 +130,7 @@ def daily_refresh(
     flags = store("anomaly_flags", anomalies.anomaly_flags(fact, stations))
     from evdemand.operators.features import training_dataset
 
-    store("ml_training_dataset", training_dataset(fact, stations))
+    t.training_dataset = store("ml_training_dataset", training_dataset(fact, stations))  # the model reads the stored one
 
     tested = {
         "stage_charger_events": events,
