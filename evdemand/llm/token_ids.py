@@ -21,6 +21,8 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
+import struct
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import pairwise
@@ -64,9 +66,17 @@ class FragmentEncoder(dict):
         tokens = (token.removesuffix(self.suffix) for token in spec["model"]["vocab"])
         #: Neighbours within any token; between all others a cut is certain.
         self.joined = {pair for token in tokens for pair in pairwise(token)}
+        letters = string.ascii_letters
+        #: Whether a run of ASCII letters is always one word in lower case, and the marks that are a word apart after it.
+        self.plain = self._words(letters) == [letters.lower()]
+        self.closing = {mark.encode() for mark in ".,;:!?" if not any(mark in text for text in specials)
+                        and self._words(letters + mark) == [letters.lower(), mark]}
 
     def fragments(self, word: str) -> Iterator[str]:
         """The word cut wherever its neighbours stand side by side in no token."""
+        if self.joined.issuperset(pairwise(word)):
+            yield word
+            return
         start = 0
         for k, pair in enumerate(pairwise(word), 1):
             if pair not in self.joined:
@@ -74,18 +84,28 @@ class FragmentEncoder(dict):
                 start = k
         yield word[start:]
 
-    def _encode(self, text: str) -> bytes:
+    def _words(self, text: str) -> list[str]:
+        """The normalized words of a text, with one character for each byte, as the vocabulary has them."""
+        return [word for word, _ in self.whole.pre_tokenizer.pre_tokenize_str(self.whole.normalizer.normalize_str(text))]
+
+    def _encode(self, words: list[str]) -> bytes:
         ids: list[int] = []
-        for word, _ in self.whole.pre_tokenizer.pre_tokenize_str(self.whole.normalizer.normalize_str(text)):
+        for word in words:
             *inside, last = self.fragments(word)
             for fragment in inside:
                 ids += [t.id for t in self.word_inside.tokenize(fragment)]
             ids += [t.id for t in self.word_end.tokenize(last)]
-        return np.array(ids, "<u4").tobytes()
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, piece: bytes) -> bytes:
-        parts = self.special.split(piece) if self.special else [piece]
-        ids = b"".join(self.specials[p] if p in self.specials else self._encode(p.decode()) for p in parts if p)
+        if self.plain and piece.isalpha():
+            lower = piece.lower()
+            ids = self._encode([piece.decode()]) if piece == lower else self[lower]
+        elif piece[-1:] in self.closing and piece[-2:-1].isalpha():
+            ids = self[piece[:-1]] + self[piece[-1:]]
+        else:
+            parts = self.special.split(piece) if self.special else [piece]
+            ids = b"".join(self.specials[p] if p in self.specials else self._encode(self._words(p.decode())) for p in parts if p)
         if len(piece) <= REMEMBERED_BYTES:
             if len(self) >= REMEMBERED_PIECES:
                 self.clear()
