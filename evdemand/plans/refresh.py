@@ -119,7 +119,7 @@ def daily_refresh(
         "session_date",
     )
     util = store("station_utilization_15min", utilization.station_utilization(events, stations))
-    spatial_feats = store("spatial_demand_features", spatial.spatial_demand_features(util, pairs))
+    spatial_feats = store("spatial_demand_features", spatial.spatial_demand_features(util, stations=stations, radius_km=t.radius_km))
     fact = store(
         "fact_station_utilization",
         facts.utilization_facts(util, spatial_feats, stations, weather, prices).withColumn(
@@ -242,7 +242,8 @@ def refresh_increment(spark: SparkSession, t: Tables, messages: DataFrame, store
     util = utilization.station_utilization(touched, stations).withColumn("slot_date", F.to_date("timestamp_15min"))
     overwrite_partitions(util, store.utilization, "slot_date")
     util_d = spark.read.parquet(store.utilization).filter(_in_dates("slot_date", dates))
-    feats = spatial.spatial_demand_features(util_d, t.pairs).withColumn("slot_date", F.to_date("timestamp_15min"))
+    feats = spatial.spatial_demand_features(util_d, stations=stations, radius_km=t.radius_km).withColumn(
+        "slot_date", F.to_date("timestamp_15min"))
     overwrite_partitions(feats, store.spatial, "slot_date", dates)
     feats_d = read_stored(spark, store.spatial).filter(_in_dates("slot_date", dates))
     fact = facts.utilization_facts(util_d.drop("slot_date"), feats_d.drop("slot_date"), stations, weather, prices)

@@ -126,6 +126,26 @@ def test_neighbour_features_worked_example(spark):
     assert abs(a.isolation_score - 0.357326) < 1e-6
 
 
+def test_neighbours_found_by_place_equal_those_of_the_pairs(spark):
+    """Slots of several days, loads and capacities that are unknown, stations in one spot, and one without neighbours."""
+    st = stations_df(spark, [station(f"S{i}", lat=42 + i // 2 * 0.009, lon=-71 + i % 3 * 0.02, cap=None if i == 4 else 50.0 + i)
+                             for i in range(12)] + [station("SAME", lat=42.0), station("FAR", lat=10.0)])
+    slots = [T(2026, 7, 1, 10), T(2026, 7, 1, 11), T(2026, 7, 2, 0)]
+    util = _util_row(spark, [
+        (name, slot, None if (i + k) % 5 == 0 else (i * 37 + k * 11) % 101 * 1.0, i % 4, 5.0 * i)
+        for i, name in enumerate([*(f"S{i}" for i in range(12)), "SAME", "FAR", "UNKNOWN"])
+        for k, slot in enumerate(slots) if (i + k) % 4])
+
+    def rounded(df):
+        return rows(df.select(*[F.round(c, 9).alias(c) if t == "double" else c for c, t in df.dtypes]))
+
+    by_place = spatial.spatial_demand_features(util, stations=st)
+    got = rounded(by_place)
+    assert len(got) > 20 and got == rounded(spatial.spatial_demand_features(util, spatial.station_pairs(st)))
+    joins = by_place._jdf.queryExecution().optimizedPlan().toString()
+    assert "neighbor_station_id" not in joins  # no row for each pair of stations and slot
+
+
 def test_fact_defaults_when_neighbours_idle(spark):
     slot = T(2026, 7, 1, 10)
     st = stations_df(spark, [station("A", lat=42.00), station("B", lat=42.01)])
