@@ -9,6 +9,8 @@ a hot station costs no more shuffle than a quiet one.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,13 +42,15 @@ def approx_daily_sessions(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct sessions and exact event count per (station, day).
 
     ``rsd`` is the sketch's relative standard deviation; 0.01 keeps 95% of
-    estimates within 2% and virtually all within 10%.
+    estimates within 2% and virtually all within 10%. Sketches start small and
+    grow with the sessions they hold, so many quiet stations need little memory.
     """
+    size = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
     e = events.filter(F.col("session_id").isNotNull()).select(
         "station_id", F.to_date("event_timestamp").alias("event_date"), "session_id"
     )
     return e.groupBy("station_id", "event_date").agg(
-        F.approx_count_distinct("session_id", rsd).cast("long").alias("sessions_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("session_id"), size)).cast("long").alias("sessions_estimate"),
         F.count(F.lit(1)).cast("long").alias("events"),
     )
 

@@ -164,3 +164,9 @@ def test_merge_into_table_rewrites_touched_partitions(spark):
     with pytest.raises(incremental.DuplicateKeyError):
         incremental.merge_into_table(spark, path, updates.unionByName(updates), ["k"], "d")
     assert rows(spark.read.parquet(path), "k", "v") == got
+
+
+def test_session_estimates_of_quiet_stations_are_close(spark):
+    ev = spark.range(48000).selectExpr(
+        "concat('S', id div 8) station_id", "timestamp_ntz'2026-07-01 10:00:00' event_timestamp", "concat('sess-', id) session_id")
+    assert profiles.approx_daily_sessions(ev).where("abs(sessions_estimate - 8) > 0.8 or events <> 8").count() == 0
