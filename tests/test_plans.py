@@ -37,3 +37,10 @@ def test_staging_parses_each_message_once(spark, small_dir):
     t = Tables(spark, small_dir, reuse=False)
     plan = t.staged_events._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json") == 1
+
+
+def test_staging_makes_event_ids_after_the_copies_are_gone(spark, small_dir):
+    t = Tables(spark, small_dir, reuse=False)
+    plan = t.staged_events._jdf.queryExecution().optimizedPlan().toString()
+    staged, _, shuffled = plan.partition("Aggregate")
+    assert "md5" in staged and "md5" not in shuffled
