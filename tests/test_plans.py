@@ -44,3 +44,10 @@ def test_staging_makes_event_ids_after_the_copies_are_gone(spark, small_dir):
     plan = t.staged_events._jdf.queryExecution().optimizedPlan().toString()
     staged, _, shuffled = plan.partition("Aggregate")
     assert "md5" in staged and "md5" not in shuffled
+
+
+def test_neighbour_loads_travel_as_one_row_a_day(spark, small_dir):
+    t = Tables(spark, small_dir)
+    plan = t.spatial_features._jdf.queryExecution().optimizedPlan().toString()
+    _, _, sent = plan.partition("RepartitionByExpression")
+    assert "collect_list" in sent and "inline" not in sent
