@@ -62,6 +62,23 @@ def test_spillover_counts_missing_slots_as_idle(spark):
     assert got == [("A", "B", 1, 1, 0, 0, 1.0, None)]
 
 
+def test_spillover_found_by_place_equals_that_of_the_pairs(spark):
+    """Stations in one spot, one listed twice, ones without capacity or reports, gaps and unknown loads."""
+    register = [station(f"S{i}", lat=42 + i // 2 * 0.009, lon=-71 + i % 3 * 0.02, cap=None if i == 4 else 50.0 * (i != 5))
+                for i in range(12)]
+    st = stations_df(spark, [*register, register[3], station("SAME"), station("IDLE", lat=42.01), station("FAR", lat=10.0)])
+    util = spark.createDataFrame(
+        [(name, at(8 + k // 4, k % 4 * 15), None if (i + k) % 7 == 0 else (i * 37 + k * 29) % 101 * 1.0)
+         for i, name in enumerate([*(f"S{i}" for i in range(12)), "SAME", "FAR", "UNKNOWN"]) for k in range(24) if (i * k) % 5 != 1],
+        "station_id string, timestamp_15min timestamp_ntz, utilization_pct double")
+    by_place, by_pair = spatial.neighbor_spillover(util, stations=st), spatial.neighbor_spillover(util, spatial.station_pairs(st))
+    got = rows(by_place)
+    assert len(got) > 20 and got == rows(by_pair)
+    per_slot = ["Join LeftOuter, ((neighbor_station_id" in df._jdf.queryExecution().optimizedPlan().toString()
+                for df in (by_place, by_pair)]
+    assert per_slot == [False, True]  # only the latter has a row for each pair of stations and slot
+
+
 def test_booked_price_is_the_one_known_at_the_end(spark):
     facts = spark.createDataFrame(
         [("s", "A", at(8, 1), at(9), 10.0, 0.3), ("late", "A", at(10), at(11), 10.0, 0.4), ("same", "A", at(12), at(13), 1.0, None)],
