@@ -147,17 +147,26 @@ def value_range_violations(sessions: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def check_pair_symmetry(pairs: DataFrame, tol: float = 0.01) -> DataFrame:
-    """Pairs whose reverse exists with a distance differing by more than ``tol``."""
-    a = pairs.select("focal_station_id", "neighbor_station_id", F.col("distance_km").alias("distance_ab"))
-    b = pairs.select(
-        F.col("neighbor_station_id").alias("focal_station_id"),
-        F.col("focal_station_id").alias("neighbor_station_id"),
-        F.col("distance_km").alias("distance_ba"),
-    )
-    j = a.join(b, ["focal_station_id", "neighbor_station_id"], "inner")
-    return j.filter(F.abs(F.col("distance_ab") - F.col("distance_ba")) > tol).select(
-        "focal_station_id", "neighbor_station_id", "distance_ab", "distance_ba"
-    )
+    """Pairs whose reverse exists with a distance differing by more than ``tol``.
+
+    Both directions of a pair meet in one group, named by its lesser id first, so
+    the pairs are computed and shuffled once. A join with the reverse does both twice.
+    """
+    focal, neighbor, km = (F.col(c) for c in ("focal_station_id", "neighbor_station_id", "distance_km"))
+    known = pairs.where(focal.isNotNull() & neighbor.isNotNull()).select(
+        F.least(focal, neighbor).alias("_a"), F.greatest(focal, neighbor).alias("_b"),
+        F.when(focal <= neighbor, km).alias("_ab"), F.when(focal >= neighbor, km).alias("_ba"))
+    met = known.repartition("_a", "_b").groupBy("_a", "_b").agg(
+        F.collect_list("_ab").alias("_there"), F.collect_list("_ba").alias("_back"))
+    both = met.select("_a", "_b", F.explode("_there").alias("_ab"), "_back").select(
+        "_a", "_b", "_ab", F.explode("_back").alias("_ba")).where(F.abs(F.col("_ab") - F.col("_ba")) > tol)
+
+    def found(a: str, b: str, there: str, back: str) -> Column:
+        return F.struct(F.col(a).alias("focal_station_id"), F.col(b).alias("neighbor_station_id"),
+                        F.col(there).alias("distance_ab"), F.col(back).alias("distance_ba"))
+
+    one, other = found("_a", "_b", "_ab", "_ba"), found("_b", "_a", "_ba", "_ab")
+    return both.select(F.inline(F.when(F.col("_a") == F.col("_b"), F.array(one)).otherwise(F.array(one, other))))
 
 
 def check_freshness(raw: DataFrame, as_of: dt.datetime, hours: int = 6, ts_col: str = "create_time") -> DataFrame:

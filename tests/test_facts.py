@@ -100,6 +100,15 @@ def test_grid_join_equals_brute_force_anywhere(spark):
     assert ("DUP", "P000") in got
 
 
+def test_pairs_of_few_stations_are_found_by_several_tasks(spark):
+    st = spark.range(60).select(
+        F.concat(F.lit("S"), "id").alias("station_id"), (F.lit(40.0) + F.col("id") * 0.02).alias("latitude"), F.lit(-74.0).alias("longitude"),
+        F.lit(100.0).alias("max_capacity_kw"), F.lit(4).alias("total_connectors")).coalesce(1)
+    found = spatial.candidate_pairs(st, 3.0).withColumn("task", F.spark_partition_id())
+    assert found.count() == 2 * 59
+    assert found.select("task").distinct().count() > 1
+
+
 def _util_row(spark, data):
     return spark.createDataFrame(
         data,

@@ -73,6 +73,17 @@ def test_checks_on_planted_faults(spark):
     assert rows(quality.check_pair_symmetry(pairs), "focal_station_id") == [("A",), ("B",)]
 
 
+def test_symmetry_shuffles_pairs_once_and_compares_repeated_ones(spark):
+    pairs = spark.createDataFrame(
+        [("A", "B", 1.0), ("B", "A", 1.0), ("B", "A", 1.5), ("C", "A", 2.0), ("A", "C", 2.5), ("C", "D", 1.0), (None, "A", 1.0),
+         ("A", None, 3.0), ("E", "F", None), ("F", "E", 1.0)],
+        "focal_station_id string, neighbor_station_id string, distance_km double")
+    out = quality.check_pair_symmetry(pairs)
+    assert rows(out, *out.columns) == [("A", "B", 1.0, 1.5), ("A", "C", 2.5, 2.0), ("B", "A", 1.5, 1.0), ("C", "A", 2.0, 2.5)]
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("Exchange") == 1
+
+
 def test_freshness_uses_given_clock(spark):
     raw = spark.createDataFrame([(T(2026, 7, 30, 20, 0),), (T(2026, 7, 31, 2, 0),), (T(2026, 7, 31, 2, 0, 1),)],
                                 "create_time timestamp_ntz")
